@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chargeline.operators import decode as dec
-from chargeline.operators import metrics, offsets, provinces, trends
+from chargeline.operators import audits, dedup, graph, latency, metrics, models, offsets, phones, provinces, sketches, trends
 from chargeline.sinks import counters
 from chargeline.sinks.offsets import saved_offsets_merge as _merge_offsets
 from chargeline.sources import offsets as saved
@@ -253,3 +253,140 @@ def saved_offsets_merge(spark: SparkSession, folder: str) -> DataFrame:
 def partition_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Offset coverage per topic partition."""
     return offsets.partition_offset_audit(_tables(spark, folder).topup_log())
+
+
+# --- audits -------------------------------------------------------------------------------
+
+
+def field_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Object messages per number of distinct top-level keys."""
+    return audits.field_count_audit(_tables(spark, folder).topup_log())
+
+
+def json_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level key names with their coverage."""
+    return audits.json_key_inventory(_tables(spark, folder).topup_log())
+
+
+def service_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Object messages per exact service text."""
+    return audits.service_mix(decode_log(spark, folder))
+
+
+def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages per arrival day and reason."""
+    classified = _classified(spark, folder, keep=("topic", "partition", "offset", "value", "timestamp"))
+    rejects = classified.where("kind = 'reject'")
+    return audits.reject_reason_counts(rejects)
+
+
+# --- latency, arrivals and duplicates -----------------------------------------------------
+
+
+def latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact success latency percentiles per day."""
+    return latency.latency_percentiles(_facts(spark, folder))
+
+
+def approx_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based success latency percentiles per day."""
+    return latency.approx_latency_quantiles(_facts(spark, folder))
+
+
+def negative_latency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful facts whose end precedes their start."""
+    return latency.negative_latency_audit(_facts(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts that reached the log more than ten minutes late, per day."""
+    return latency.late_arrivals(_facts(spark, folder, keep=["timestamp"]))
+
+
+def duplicate_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose notification reached the log more than once."""
+    return dedup.duplicate_notifications(_facts(spark, folder, keep=["timestamp"]))
+
+
+def dedup_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals counting each request once."""
+    return dedup.dedup_daily_totals(_facts(spark, folder, keep=["timestamp"]))
+
+
+# --- phones and channels ------------------------------------------------------------------
+
+
+def _phone_facts(spark: SparkSession, folder: str, extra=(), keep=()) -> DataFrame:
+    return _facts(spark, folder, extra=("phone", *extra), keep=("phone", *keep))
+
+
+def distinct_phones_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct phones, and phones with a success, per day."""
+    return phones.distinct_phones_daily(_phone_facts(spark, folder))
+
+
+def approx_distinct_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct phones per day."""
+    return phones.approx_distinct_phones(_phone_facts(spark, folder))
+
+
+def phone_recharge_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, successes, money and activity span per phone."""
+    return phones.phone_recharge_profile(_phone_facts(spark, folder))
+
+
+def top_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten phones with the most money."""
+    return phones.top_phones(phone_recharge_profile(spark, folder))
+
+
+def retry_after_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures followed by a success of the same phone within ten minutes."""
+    return phones.retry_after_failure(_phone_facts(spark, folder))
+
+
+def recharge_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each phone's recharges split into sessions by thirty minutes of silence."""
+    return phones.recharge_sessions(_phone_facts(spark, folder))
+
+
+def approx_heavy_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Phones with at least one percent of all facts."""
+    return sketches.approx_heavy_phones(_phone_facts(spark, folder))
+
+
+def payer_phone_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of phones linked by paying for one another."""
+    return graph.payer_phone_groups(_phone_facts(spark, folder, extra=("pay_phone",), keep=("pay_phone",)))
+
+
+def channel_gateway_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Success and money per sales channel and payment gateway."""
+    keep = ("channel_code", "gateway_id")
+    return phones.channel_gateway_outcomes(_facts(spark, folder, extra=keep, keep=keep))
+
+
+# --- anomalies and models -----------------------------------------------------------------
+
+
+def failure_rate_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """Region-days with an unusual failure rate."""
+    return provinces.failure_rate_anomaly(province_daily_outcomes(spark, folder))
+
+
+def success_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality of a logistic regression predicting success."""
+    keep = ("channel_code", "gateway_id")
+    facts = _facts(spark, folder, extra=keep, keep=(*keep, "fee_value")).withColumnRenamed("fee_value", "amount")
+    return models.success_predictor(facts)
+
+
+def order_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly order forecast for the day after the log ends."""
+    return models.order_volume_forecast(_facts(spark, folder))
+
+
+def province_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions clustered by hourly profile and failure rate."""
+    status = provinces.province_status(_facts(spark, folder), _dim(spark, folder), keep=["hour"])
+    return models.province_profile_clusters(status)

@@ -24,6 +24,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargeline.functions.numbers import FEE_TYPE, parse_fee
 from chargeline.functions.stamps import exact_stamp_millis, leading_stamp_millis
@@ -48,6 +49,23 @@ FACT_COLUMNS = (
     "latency_ms",
 )
 
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("request_id", T.StringType()),
+        T.StructField("request_ms", T.LongType()),
+        T.StructField("day", T.StringType()),
+        T.StructField("hour", T.StringType()),
+        T.StructField("minute", T.StringType()),
+        T.StructField("province_code", T.StringType()),
+        T.StructField("success", T.IntegerType()),
+        T.StructField("fee", T.DecimalType(18, 2)),
+        T.StructField("latency_ms", T.LongType()),
+    ]
+)
+
 
 def decode_log(log: DataFrame, extra: Iterable[str] = (), keep: Iterable[str] = ENVELOPE_KEYS) -> DataFrame:
     """Parse each message once and expose the six job fields as text.
@@ -87,13 +105,17 @@ def is_recharge(service_name: Column) -> Column:
 def classify(decoded: DataFrame) -> DataFrame:
     """Add the derived measures, ``reject_reason`` and ``kind`` (fact, reject or other) to decoded rows."""
     success = F.col("result_code") == SUCCESS_CODE
-    with_measures = decoded.select(
-        "*",
+    measures = F.struct(
         leading_stamp_millis(F.col("request_id")).alias("request_ms"),
         exact_stamp_millis(F.col("notify_time")).alias("notify_ms"),
         parse_fee(F.col("charge_fee")).alias("fee_value"),
         F.coalesce(success, F.lit(False)).alias("is_success"),
     )
+    # As for the JSON parse, a generated column keeps later filters from being
+    # pushed below the stamp and fee parsing, which would then run twice.
+    with_measures = decoded.select("*", F.explode(F.array(measures)).alias("_m")).select(
+        *decoded.columns, "_m.request_ms", "_m.notify_ms", "_m.fee_value", "_m.is_success"
+    )
     reason = (
         F.when(~F.col("is_object"), F.lit("malformed_json"))
         .when(F.col("service_name").isNull(), F.lit("missing_service"))

@@ -111,3 +111,23 @@ def legacy_outcome_failures(outcome_rows: DataFrame) -> DataFrame:
         F.count(F.when(F.col("failed") == "0.0", True)).alias("failed"),
         F.count(F.when(F.col("failed") == "1.0", True)).alias("successes"),
     )
+
+
+def failure_rate_anomaly(daily_outcomes: DataFrame, min_orders: int = 20, z_limit: float = 3.0) -> DataFrame:
+    """Region-days whose failure rate lies more than ``z_limit`` deviations from the region's usual rate.
+
+    Only days with at least ``min_orders`` orders count, for the baseline and
+    for flagging; the window per region holds one row per day.
+    """
+    busy = daily_outcomes.where(F.col("total") >= min_orders).withColumn(
+        "rate", F.col("failed") / F.col("total")
+    )
+    region = Window.partitionBy("province")
+    scored = busy.select(
+        "day",
+        "province",
+        "rate",
+        F.avg("rate").over(region).alias("mean_rate"),
+        F.stddev_pop("rate").over(region).alias("_std"),
+    ).withColumn("z", (F.col("rate") - F.col("mean_rate")) / F.col("_std"))
+    return scored.where((F.col("_std") > 0) & (F.abs("z") > z_limit)).select("day", "province", "rate", "mean_rate", "z")
