@@ -57,3 +57,11 @@ def utc_minute_text(millis: Column) -> Column:
     return F.lpad(
         (F.pmod(millis, F.lit(MILLIS_PER_HOUR)) / MILLIS_PER_MINUTE).cast("int").cast("string"), 2, "0"
     )
+
+
+def day_date(day: Column) -> Column:
+    """The date of ``yyyyMMdd`` text, NULL for text that is no real date.
+
+    Never raises: Catalyst may evaluate it on rows that a later filter would drop.
+    """
+    return F.to_date(F.try_to_timestamp(day, F.lit("yyyyMMdd")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargeline.functions.stamps import (
+    day_date,
     MILLIS_PER_DAY,
     MILLIS_PER_MINUTE,
     minute_text_millis,
@@ -134,7 +135,7 @@ def minute_spike_detection(
 
 def day_over_day(daily: DataFrame) -> DataFrame:
     """Daily orders with the change from the previous calendar day (NULL when that day has no row)."""
-    as_date = F.to_date(F.col("day"), "yyyyMMdd")
+    as_date = day_date(F.col("day"))
     previous = daily.select(
         F.date_format(F.date_add(as_date, 1), "yyyyMMdd").alias("day"), F.col("total").alias("prev_total")
     )

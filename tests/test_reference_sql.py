@@ -32,6 +32,38 @@ CASES = {
     "partition_offset_audit": ref.PARTITION_COVERAGE,
     "legacy_outcome_failures": ref.LEGACY_REGION_FAILURES,
     "counter_dump_parse": ref.STORED_DAILY_COUNTERS,
+    "unknown_province_audit": ref.UNKNOWN_REGION_CODES,
+    "province_daily_outcomes": ref.REGION_DAILY_OUTCOMES,
+    "province_revenue": ref.REGION_REVENUE,
+    "province_failure_rank": ref.REGION_FAILURE_RANK,
+    "hourly_orders": ref.HOURLY_ORDERS,
+    "daily_success_rate": ref.DAILY_SUCCESS_RATE,
+    "hour_of_day_profile": ref.HOUR_OF_DAY_PROFILE,
+    "fee_distribution": ref.FEE_DISTRIBUTION,
+    "minute_daily_consistency": ref.MINUTE_DAILY_CONSISTENCY,
+    "peak_minutes": ref.PEAK_MINUTES,
+    "minute_orders_dense": ref.DENSE_MINUTES,
+    "rolling_order_rate": ref.ROLLING_ORDER_RATE,
+    "minute_spike_detection": ref.MINUTE_SPIKES,
+    "day_over_day": ref.DAY_OVER_DAY,
+    "cumulative_money": ref.CUMULATIVE_MONEY,
+    "counter_reconciliation": ref.COUNTER_RECONCILIATION,
+    "service_mix": ref.SERVICE_MIX,
+    "json_key_inventory": ref.KEY_INVENTORY,
+    "field_count_audit": ref.TOP_LEVEL_KEY_COUNTS,
+    "reject_reason_counts": ref.REJECT_REASON_COUNTS,
+    "late_arrivals": ref.LATE_ARRIVALS,
+    "negative_latency_audit": ref.NEGATIVE_LATENCY,
+    "latency_percentiles": ref.LATENCY_PERCENTILES,
+    "duplicate_notifications": ref.DUPLICATE_NOTIFICATIONS,
+    "dedup_daily_totals": ref.DEDUP_DAILY_TOTALS,
+    "distinct_phones_daily": ref.DISTINCT_PHONES_DAILY,
+    "phone_recharge_profile": ref.PHONE_PROFILE,
+    "top_phones": ref.TOP_PHONES,
+    "retry_after_failure": ref.RETRY_AFTER_FAILURE,
+    "recharge_sessions": ref.RECHARGE_SESSIONS,
+    "channel_gateway_outcomes": ref.CHANNEL_GATEWAY_OUTCOMES,
+    "failure_rate_anomaly": ref.FAILURE_RATE_ANOMALY,
 }
 
 
