@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeline.operators import decode as dec
 from chargeline.operators import audits, dedup, graph, latency, metrics, models, offsets, phones, provinces, sketches, trends
+from chargeline.runtime import materialize
 from chargeline.sinks import counters
 from chargeline.sinks.offsets import saved_offsets_merge as _merge_offsets
 from chargeline.sources import offsets as saved
@@ -168,7 +169,7 @@ def fee_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def minute_daily_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Whether minute counts add up to daily orders."""
-    facts = _facts(spark, folder)
+    facts = materialize(_facts(spark, folder).select("day", "hour", "minute", "success", "fee", "latency_ms"))
     return metrics.minute_daily_consistency(metrics.daily_totals(facts), metrics.minute_orders(facts))
 
 
@@ -390,3 +391,8 @@ def province_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Regions clustered by hourly profile and failure rate."""
     status = provinces.province_status(_facts(spark, folder), _dim(spark, folder), keep=["hour"])
     return models.province_profile_clusters(status)
+
+
+def result_code_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts per result code with their share of all facts and of all failures."""
+    return metrics.result_code_mix(_facts(spark, folder, keep=["result_code"]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chargeline.functions.stamps import utc_day_text
 from chargeline.operators.decode import is_recharge
+from chargeline.runtime import materialize
 from chargeline.sources.log import MESSAGE_FIELDS
 
 COMPLETE_FIELD_COUNT = len(MESSAGE_FIELDS)
@@ -28,9 +29,12 @@ def field_count_audit(log: DataFrame, complete: int = COMPLETE_FIELD_COUNT) -> D
 
 def json_key_inventory(log: DataFrame) -> DataFrame:
     """Each top-level key name with the object messages that hold it, their share, and whether it is expected."""
-    keys = _object_keys(log)
-    per_key = keys.select(F.explode("keys").alias("key_name")).groupBy("key_name").agg(F.count("*").alias("messages"))
-    objects = keys.agg(F.count("*").alias("_objects"))
+    # One pass: every object row adds its distinct keys plus one NULL entry, so the
+    # NULL group counts the object rows themselves.
+    keyed = _object_keys(log).select(F.explode(F.concat("keys", F.array(F.lit(None).cast("string")))).alias("key_name"))
+    counted = materialize(keyed.groupBy("key_name").agg(F.count("*").alias("messages")))
+    per_key = counted.where(F.col("key_name").isNotNull())
+    objects = counted.where(F.col("key_name").isNull()).select(F.col("messages").alias("_objects"))
     return per_key.crossJoin(F.broadcast(objects)).select(
         "key_name",
         "messages",

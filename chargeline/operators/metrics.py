@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargeline.functions.numbers import MONEY_TYPE, whole_money
+from chargeline.runtime import materialize
 
 
 def daily_totals(facts: DataFrame) -> DataFrame:
@@ -59,8 +60,11 @@ def daily_success_rate(facts: DataFrame) -> DataFrame:
 
 def hour_of_day_profile(facts: DataFrame) -> DataFrame:
     """Orders and success rate by hour of day over the whole period, and orders per active day."""
-    per_hour = facts.groupBy("hour").agg(F.count("*").alias("orders"), F.sum("success").alias("_ok"))
-    days = facts.agg(F.countDistinct("day").alias("_days"))
+    per_hour_day = materialize(
+        facts.groupBy("hour", "day").agg(F.count("*").alias("_n"), F.sum("success").alias("_ok"))
+    )
+    per_hour = per_hour_day.groupBy("hour").agg(F.sum("_n").alias("orders"), F.sum("_ok").alias("_ok"))
+    days = per_hour_day.agg(F.countDistinct("day").alias("_days"))
     return per_hour.crossJoin(F.broadcast(days)).select(
         "hour",
         "orders",
@@ -94,3 +98,21 @@ def minute_daily_consistency(daily: DataFrame, minutes: DataFrame) -> DataFrame:
         F.coalesce("minutes", F.lit(0).cast("bigint")).alias("minutes"),
         (F.col("daily_total") == F.coalesce("minute_sum", F.lit(0))).alias("consistent"),
     )
+
+
+def result_code_mix(facts: DataFrame) -> DataFrame:
+    """Facts per result code, with each code's share of all facts and of all failures.
+
+    ``facts`` must carry ``result_code``.  Shares come from the per-code rows, a
+    set bounded by the number of distinct codes.
+    """
+    per_code = facts.groupBy("result_code").agg(F.count("*").alias("facts"), F.max("success").alias("_ok"))
+    everything = Window.partitionBy()
+    failures = F.sum(F.when(F.col("_ok") == 0, F.col("facts"))).over(everything)
+    return per_code.select(
+        "result_code",
+        "facts",
+        (F.col("_ok") == 1).alias("is_success"),
+        (F.col("facts") / F.sum("facts").over(everything)).alias("share"),
+        F.when(F.col("_ok") == 0, F.col("facts") / failures).alias("failure_share"),
+    )

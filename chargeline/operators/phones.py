@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargeline.functions.numbers import MONEY_TYPE
+from chargeline.runtime import materialize
 
 RETRY_WINDOW_MS = 600_000
 SESSION_GAP_MS = 1_800_000
@@ -72,6 +73,7 @@ def top_phones(profile: DataFrame, top: int = 10) -> DataFrame:
     The ``top``-th largest money is found with a bounded top-k (per-task heaps),
     and only phones at or above it are ranked.
     """
+    profile = materialize(profile)
     cutoff = profile.select("money").orderBy(F.desc("money")).limit(top).agg(F.min("money").alias("_cutoff"))
     contenders = profile.crossJoin(F.broadcast(cutoff)).where(F.col("money") >= F.col("_cutoff"))
     ranked = contenders.select("phone", "money", "orders", F.rank().over(Window.orderBy(F.desc("money"))).cast("int").alias("rank"))
@@ -87,7 +89,11 @@ def retry_after_failure(facts: DataFrame, window_ms: int = RETRY_WINDOW_MS) -> D
     that bucket's earliest success is).  Two lookups into one summary row per
     (phone, bucket) decide every failure; no pairs are formed.
     """
-    phoned = with_phone(facts).withColumn("_bucket", F.floor(F.col("request_ms") / window_ms))
+    phoned = materialize(
+        with_phone(facts)
+        .select("day", "phone", "request_ms", "success")
+        .withColumn("_bucket", F.floor(F.col("request_ms") / window_ms))
+    )
     successes = phoned.where(F.col("success") == 1).groupBy("phone", "_bucket").agg(
         F.max("request_ms").alias("_last_ok"), F.min("request_ms").alias("_first_ok")
     )
@@ -116,7 +122,7 @@ def recharge_sessions(facts: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
     times = with_phone(facts).groupBy("phone", "request_ms").agg(
         F.count("*").alias("_orders"), F.sum("success").alias("_ok"), F.sum("fee").alias("_money")
     )
-    times = times.withColumn("_bucket", F.floor(F.col("request_ms") / gap_ms))
+    times = materialize(times.withColumn("_bucket", F.floor(F.col("request_ms") / gap_ms)))
     in_bucket = Window.partitionBy("phone", "_bucket").orderBy("request_ms")
     times = times.withColumn("_prev", F.lag("request_ms").over(in_bucket))
     bucket_last = times.groupBy("phone", "_bucket").agg(F.max("request_ms").alias("_prev_bucket_last"))

@@ -596,3 +596,12 @@ UNION ALL SELECT 'rejects', count(*) FROM classified WHERE reject_reason IS NOT
 UNION ALL SELECT 'ledger', count(*) FROM (SELECT DISTINCT topic, "partition" FROM topup_log)
 """
 )
+
+RESULT_CODE_MIX = _with_facts(
+    """
+SELECT result_code, count(*) AS facts, max(success) = 1 AS is_success, count(*) / sum(count(*)) OVER () AS share,
+       CASE WHEN max(success) = 0 THEN count(*) / sum(CASE WHEN max(success) = 0 THEN count(*) END) OVER () END
+           AS failure_share
+FROM facts GROUP BY result_code
+"""
+)

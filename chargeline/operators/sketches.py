@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeline.operators.phones import with_phone
-from chargeline.runtime import broadcast_if_small
+from chargeline.runtime import broadcast_if_small, materialize
 
 SUMMARY_COUNTERS = 199
 
@@ -45,7 +45,7 @@ def approx_heavy_phones(facts: DataFrame, min_share: float = 0.01, counters: int
     """
     if 1.0 / (counters + 1) >= min_share:
         raise ValueError("too few counters for the requested share")
-    phoned = with_phone(facts).select("phone")
+    phoned = materialize(with_phone(facts).select("phone"))
     candidates = misra_gries_summaries(phoned, "phone", counters).select("phone").distinct()
     exact = phoned.join(broadcast_if_small(candidates), "phone", "left_semi").groupBy("phone").agg(
         F.count("*").alias("orders_est")

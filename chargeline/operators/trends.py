@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chargeline.runtime import materialize
 from chargeline.functions.stamps import (
     day_date,
     MILLIS_PER_DAY,
@@ -44,7 +45,9 @@ def minute_orders_dense(minutes: DataFrame) -> DataFrame:
     The range of minutes is generated by ``sequence`` per day, so each generated
     row comes from the day it belongs to and no single task builds the whole series.
     """
-    timed = minutes.withColumn("minute_ms", minute_text_millis(F.col("day"), F.col("hour"), F.col("minute")))
+    timed = materialize(
+        minutes.select(minute_text_millis(F.col("day"), F.col("hour"), F.col("minute")).alias("minute_ms"), "order_count")
+    )
     bounds = timed.agg(F.min("minute_ms").alias("lo"), F.max("minute_ms").alias("hi"))
     days = bounds.select(
         F.explode(
@@ -93,7 +96,7 @@ def _with_previous_minutes(dense: DataFrame, span: int) -> DataFrame:
 
 def rolling_order_rate(dense: DataFrame, span: int = 5) -> DataFrame:
     """Moving sum and rate of orders over each minute and the ``span - 1`` minutes before it."""
-    rows = _with_previous_minutes(dense.select("minute_ms", "order_count"), span)
+    rows = _with_previous_minutes(materialize(dense.select("minute_ms", "order_count")), span)
     frame = Window.partitionBy("_bucket").orderBy("minute_ms").rowsBetween(-(span - 1), 0)
     # Ranges of the series are gap-free, so row frames are minute frames.
     out = rows.select(
@@ -115,7 +118,7 @@ def minute_spike_detection(
 
     Only minutes with a full baseline are judged; the deviation is the population one.
     """
-    rows = _with_previous_minutes(dense.select("minute_ms", "order_count"), baseline)
+    rows = _with_previous_minutes(materialize(dense.select("minute_ms", "order_count")), baseline)
     before = Window.partitionBy("_bucket").orderBy("minute_ms").rowsBetween(-baseline, -1)
     stats = rows.select(
         "minute_ms",
@@ -135,6 +138,7 @@ def minute_spike_detection(
 
 def day_over_day(daily: DataFrame) -> DataFrame:
     """Daily orders with the change from the previous calendar day (NULL when that day has no row)."""
+    daily = materialize(daily.select("day", "total"))
     as_date = day_date(F.col("day"))
     previous = daily.select(
         F.date_format(F.date_add(as_date, 1), "yyyyMMdd").alias("day"), F.col("total").alias("prev_total")

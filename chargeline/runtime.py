@@ -50,3 +50,14 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     if df.limit(row_limit + 1).count() <= row_limit:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where several branches of one job read the same intermediate result:
+    without it each branch would re-read and re-parse the raw log.  The copy is
+    reliable storage, so it also cuts lineage and survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
