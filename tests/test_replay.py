@@ -60,3 +60,17 @@ def test_watermark_only_drops_rows(spark):
     full = {(r.day, r.hour, r.minute): r.order_count for r in jobs.minute_orders(spark, tables).collect()}
     for r in closed.collect():
         assert r.order_count <= full[(r.day, r.hour, r.minute)]
+
+
+def test_console_trace_runs_on_a_replayed_stream(spark):
+    from chargeline.streaming.trace import trace_to_console
+
+    work = run_folder(spark, "trace-test")
+    replay = LogReplay(spark, work + "/input")
+    replay.append(TableFolder(spark, folder("sf0.001")).topup_log(), slice_ms=30 * 86_400_000)
+    query = trace_to_console(replay.stream(), work + "/checkpoint", rows_per_batch=2)
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress["numInputRows"] > 0
+    finally:
+        query.stop()
