@@ -23,7 +23,8 @@ def province_lookup(facts: DataFrame, dim: DataFrame, keep=()) -> DataFrame:
 
     The dimension has one row per code, so the left join never multiplies facts.
     """
-    lookup = broadcast_if_small(dim.select("province_code", "province"))
+    # An empty code never names a region, even if a malformed line produced one.
+    lookup = broadcast_if_small(dim.select("province_code", "province").where(F.col("province_code") != ""))
     return facts.join(lookup, on="province_code", how="left").select(
         "request_id", "province_code", "province", *keep
     )

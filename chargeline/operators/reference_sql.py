@@ -73,7 +73,7 @@ dim AS (
 ),
 status AS (
     SELECT f.*, coalesce(d.province, 'UNKNOWN') AS province_name, d.province AS looked_up
-    FROM facts f LEFT JOIN dim d ON f.province_code = d.province_code
+    FROM facts f LEFT JOIN dim d ON f.province_code = d.province_code AND d.province_code <> ''
 ),
 daily AS (
     SELECT day, count(*) AS total, CAST(sum(success) AS BIGINT) AS success,

@@ -27,7 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = jdir.get() if jdir.isDefined() else None
     if not root:
         root = tempfile.mkdtemp(prefix="chargeline-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+        try:
+            spark.conf.set(CHECKPOINT_SETTING, root)
+        except Exception:  # core settings may be read-only at runtime; the context setting below suffices
+            pass
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
