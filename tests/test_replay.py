@@ -74,3 +74,24 @@ def test_console_trace_runs_on_a_replayed_stream(spark):
         assert query.lastProgress["numInputRows"] > 0
     finally:
         query.stop()
+
+
+def test_monitor_counters_survive_compaction_and_publish(spark):
+    from chargeline import jobs
+    from chargeline.sources.provinces import province_dim
+    from chargeline.streaming.monitor import TopupMonitor
+
+    tables = folder("sf0.001")
+    published = []
+    work = run_folder(spark, "monitor-compact")
+    replay = LogReplay(spark, work + "/input")
+    replay.append(TableFolder(spark, tables).topup_log(), slice_ms=2 * 86_400_000)
+    monitor = TopupMonitor(
+        spark, work + "/out", province_dim(TableFolder(spark, tables).province_lines()),
+        publish=lambda rows: published.append(rows.count()), compact_every=3,
+    )
+    monitor.run(replay.stream(), work + "/checkpoint")
+    expected = sorted(tuple(r) for r in jobs.daily_totals(spark, tables).collect())
+    assert sorted(tuple(r) for r in monitor.daily_totals().collect()) == expected
+    assert monitor.daily_snapshots.read().select("batch_id").distinct().count() >= 2
+    assert len(published) == replay.batches() and all(n > 0 for n in published)
