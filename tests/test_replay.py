@@ -95,3 +95,21 @@ def test_monitor_counters_survive_compaction_and_publish(spark):
     assert sorted(tuple(r) for r in monitor.daily_totals().collect()) == expected
     assert monitor.daily_snapshots.read().select("batch_id").distinct().count() >= 2
     assert len(published) == replay.batches() and all(n > 0 for n in published)
+
+
+def test_large_slices_span_several_files_in_order(spark):
+    log = TableFolder(spark, folder("sf0.01")).topup_log()
+    spread = assign_slice_batches(log, 10 * 86_400_000, rows_per_file=500)
+    files = spread.groupBy(BATCH_COLUMN).agg(F.countDistinct("_file").alias("n"), F.count("*").alias("rows"))
+    for row in files.collect():
+        assert row.n == -(-row.rows // 500)
+    replay = LogReplay(spark, run_folder(spark, "replay-files") + "/input")
+    batches = replay.append(log, slice_ms=10 * 86_400_000, rows_per_file=500)
+    jvm = spark.sparkContext._jvm
+    times = []
+    for b in range(batches):
+        listing = replay._fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{replay.folder}/{BATCH_COLUMN}={b}"))
+        times.append({st.getModificationTime() for st in listing})
+    assert all(len(t) == 1 for t in times)
+    assert [min(t) for t in times] == sorted(min(t) for t in times)
+    assert spark.read.parquet(replay.folder).count() == log.count()
