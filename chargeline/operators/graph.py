@@ -5,7 +5,8 @@ Implements the alternating Large-Star / Small-Star algorithm (Kiveris et al.,
 joins and aggregations.  Every round is a handful of shuffles keyed by node;
 the per-node minimum is a mergeable aggregate, so a hub with many links is
 reduced map-side.  Edges are checkpointed after each round to cut lineage, and
-rounds stop when the edge set no longer changes (O(log^2 n) rounds).
+rounds stop once the edges form stars around each component's least node
+(O(log^2 n) rounds).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargeline.runtime import checkpoint_root
+from chargeline.runtime import materialize
 
 MAX_ROUNDS = 60
 
@@ -34,19 +35,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(centre).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf ``u`` to its only centre ``v`` and no centre is also a leaf.
+
+    Small-Star output points each node at a smaller one, so centres are then the
+    least nodes of their stars, and each star is a whole component.  One
+    aggregation decides both conditions.
+    """
+    roles = edges.select(F.col("u").alias("node"), F.lit(1).alias("_leaf"), F.lit(0).alias("_centre")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("_leaf"), F.lit(1).alias("_centre"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("_leaf").alias("_as_leaf"), F.max("_centre").alias("_is_centre"))
+    bad = per_node.where((F.col("_as_leaf") > 1) | ((F.col("_as_leaf") > 0) & (F.col("_is_centre") == 1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list ``(u, v)`` with the least node of its component.
 
     Returns ``node, component`` for every node that has at least one edge.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    current = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    current = materialize(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
     for _ in range(MAX_ROUNDS):
-        step = _small_star(_large_star(current)).checkpoint()
-        changed = step.exceptAll(current).limit(1).count() + current.exceptAll(step).limit(1).count()
-        current = step
-        if changed == 0:
+        current = materialize(_small_star(_large_star(current)))
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError("connected components did not converge")
