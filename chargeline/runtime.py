@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +63,6 @@ def materialize(df: DataFrame) -> DataFrame:
     reliable storage, so it also cuts lineage and survives lost executors.
     """
     checkpoint_root(df.sparkSession)
-    # Cached first, so writing the checkpoint files reads the rows just computed
-    # instead of computing them a second time.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    # Not cached first: a cached plan keeps its shuffle partition count, while an
+    # uncached one lets adaptive execution coalesce small outputs before writing.
+    return df.checkpoint(eager=True)

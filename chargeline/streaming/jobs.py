@@ -21,8 +21,10 @@ from chargeline.streaming.replay import LogReplay
 from chargeline.streaming.tables import BatchTable, run_to_end, state_partitions
 
 # Replay slices: a few batches for jobs that only need batch-independence,
-# whole arrival days where arrival order is the point.
+# shorter arrival slices where arrival order is the point.  The cut of a
+# stop-and-resume run is applied before staging, so it never falls inside a batch.
 COARSE_SLICE_MS = 4 * MILLIS_PER_DAY
+ARRIVAL_SLICE_MS = 2 * MILLIS_PER_DAY
 DAY_SLICE_MS = MILLIS_PER_DAY
 # The project's intake cap: 100 messages per second per partition over 3-second batches.
 MESSAGES_PER_PARTITION_PER_BATCH = 300
@@ -75,7 +77,7 @@ def stream_minute_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Minute counts on a stream replayed in arrival order, with no lateness limit: late facts update their minute."""
-    work, replay = _replay(spark, folder, "stream-late-data", slice_ms=DAY_SLICE_MS)
+    work, replay = _replay(spark, folder, "stream-late-data", slice_ms=ARRIVAL_SLICE_MS)
     counts = metrics.minute_orders(dec.facts_from_log(replay.stream()))
     return _update_stream(spark, counts, work, ["day", "hour", "minute"])
 
@@ -122,7 +124,7 @@ def stream_dedup_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     partition, offset) as mergeable ``min_by`` state; the state remembers every
     request id across batches and restarts.
     """
-    work, replay = _replay(spark, folder, "stream-dedup-daily-totals", slice_ms=DAY_SLICE_MS)
+    work, replay = _replay(spark, folder, "stream-dedup-daily-totals", slice_ms=COARSE_SLICE_MS)
     facts = dec.facts_from_log(replay.stream(), keep=["timestamp"])
     kept = facts.groupBy("request_id").agg(
         F.min_by(
@@ -181,10 +183,10 @@ def stream_resume(spark: SparkSession, folder: str, resume_at: str = RESUME_AT)
     from the checkpoint once the later rows are there; returns the final daily totals."""
     log = TableFolder(spark, folder).topup_log()
     cut = F.col("timestamp") < F.to_timestamp(F.lit(resume_at))
-    work, replay = _replay(spark, folder, "stream-resume", slice_ms=DAY_SLICE_MS, log=log.where(cut))
+    work, replay = _replay(spark, folder, "stream-resume", slice_ms=COARSE_SLICE_MS, log=log.where(cut))
     monitor = _monitor(spark, folder, work)
     monitor.run(replay.stream(), f"{work}/checkpoint")
-    replay.append(log.where(~cut), slice_ms=DAY_SLICE_MS)
+    replay.append(log.where(~cut), slice_ms=COARSE_SLICE_MS)
     resumed = _monitor(spark, folder, work)
     resumed.run(replay.stream(), f"{work}/checkpoint")
     return resumed.daily_totals()
