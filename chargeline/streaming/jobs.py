@@ -25,7 +25,6 @@ from chargeline.streaming.tables import BatchTable, run_to_end, state_partitions
 # stop-and-resume run is applied before staging, so it never falls inside a batch.
 COARSE_SLICE_MS = 4 * MILLIS_PER_DAY
 ARRIVAL_SLICE_MS = 2 * MILLIS_PER_DAY
-DAY_SLICE_MS = MILLIS_PER_DAY
 # The project's intake cap: 100 messages per second per partition over 3-second batches.
 MESSAGES_PER_PARTITION_PER_BATCH = 300
 RESUME_AT = "2025-11-16T00:00:00Z"
@@ -88,7 +87,7 @@ def stream_watermark_minutes(spark: SparkSession, folder: str, lateness: str = "
 
     Replayed in arrival order; returns the closed minutes (``minute_ms``, text parts, ``order_count``).
     """
-    work, replay = _replay(spark, folder, "stream-watermark-minutes", slice_ms=DAY_SLICE_MS)
+    work, replay = _replay(spark, folder, "stream-watermark-minutes", slice_ms=ARRIVAL_SLICE_MS)
     facts = dec.facts_from_log(replay.stream()).withColumn("request_ts", F.timestamp_millis("request_ms"))
     windows = (
         facts.withWatermark("request_ts", lateness)
