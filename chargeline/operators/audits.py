@@ -34,11 +34,11 @@ def json_key_inventory(log: DataFrame) -> DataFrame:
     keyed = _object_keys(log).select(F.explode(F.concat("keys", F.array(F.lit(None).cast("string")))).alias("key_name"))
     counted = materialize(keyed.groupBy("key_name").agg(F.count("*").alias("messages")))
     per_key = counted.where(F.col("key_name").isNotNull())
-    objects = counted.where(F.col("key_name").isNull()).select(F.col("messages").alias("_objects"))
-    return per_key.crossJoin(F.broadcast(objects)).select(
+    objects = counted.where(F.col("key_name").isNull()).agg(F.max("messages")).scalar()
+    return per_key.select(
         "key_name",
         "messages",
-        (F.col("messages") / F.col("_objects")).alias("share"),
+        (F.col("messages") / objects).alias("share"),
         F.col("key_name").isin(*MESSAGE_FIELDS).alias("expected"),
     )
 

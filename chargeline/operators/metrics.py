@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from chargeline.functions.numbers import MONEY_TYPE, whole_money
 from chargeline.runtime import materialize
@@ -64,23 +63,23 @@ def hour_of_day_profile(facts: DataFrame) -> DataFrame:
         facts.groupBy("hour", "day").agg(F.count("*").alias("_n"), F.sum("success").alias("_ok"))
     )
     per_hour = per_hour_day.groupBy("hour").agg(F.sum("_n").alias("orders"), F.sum("_ok").alias("_ok"))
-    days = per_hour_day.agg(F.countDistinct("day").alias("_days"))
-    return per_hour.crossJoin(F.broadcast(days)).select(
+    days = per_hour_day.agg(F.countDistinct("day")).scalar()
+    return per_hour.select(
         "hour",
         "orders",
         (F.col("_ok") / F.col("orders")).alias("success_rate"),
-        (F.col("orders") / F.col("_days")).alias("avg_orders_per_day"),
+        (F.col("orders") / days).alias("avg_orders_per_day"),
     )
 
 
 def fee_distribution(facts: DataFrame) -> DataFrame:
     """Per distinct amount of successful facts: count, share of all successes, and money."""
-    per_fee = facts.where(F.col("success") == 1).groupBy("fee").agg(F.count("*").alias("successes"))
-    total = Window.partitionBy()
+    per_fee = materialize(facts.where(F.col("success") == 1).groupBy("fee").agg(F.count("*").alias("successes")))
+    total = per_fee.agg(F.sum("successes")).scalar()
     return per_fee.select(
         "fee",
         "successes",
-        (F.col("successes") / F.sum("successes").over(total)).alias("share"),
+        (F.col("successes") / total).alias("share"),
         (F.col("fee") * F.col("successes")).cast(MONEY_TYPE).alias("money"),
     )
 
@@ -103,16 +102,18 @@ def minute_daily_consistency(daily: DataFrame, minutes: DataFrame) -> DataFrame:
 def result_code_mix(facts: DataFrame) -> DataFrame:
     """Facts per result code, with each code's share of all facts and of all failures.
 
-    ``facts`` must carry ``result_code``.  Shares come from the per-code rows, a
-    set bounded by the number of distinct codes.
+    ``facts`` must carry ``result_code``.  Shares come from the per-code rows,
+    written once and summed as scalar subqueries.
     """
-    per_code = facts.groupBy("result_code").agg(F.count("*").alias("facts"), F.max("success").alias("_ok"))
-    everything = Window.partitionBy()
-    failures = F.sum(F.when(F.col("_ok") == 0, F.col("facts"))).over(everything)
+    per_code = materialize(
+        facts.groupBy("result_code").agg(F.count("*").alias("facts"), F.max("success").alias("_ok"))
+    )
+    total = per_code.agg(F.sum("facts")).scalar()
+    failures = per_code.agg(F.sum(F.when(F.col("_ok") == 0, F.col("facts")))).scalar()
     return per_code.select(
         "result_code",
         "facts",
         (F.col("_ok") == 1).alias("is_success"),
-        (F.col("facts") / F.sum("facts").over(everything)).alias("share"),
+        (F.col("facts") / total).alias("share"),
         F.when(F.col("_ok") == 0, F.col("facts") / failures).alias("failure_share"),
     )

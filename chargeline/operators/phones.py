@@ -74,8 +74,8 @@ def top_phones(profile: DataFrame, top: int = 10) -> DataFrame:
     and only phones at or above it are ranked.
     """
     profile = materialize(profile)
-    cutoff = profile.select("money").orderBy(F.desc("money")).limit(top).agg(F.min("money").alias("_cutoff"))
-    contenders = profile.crossJoin(F.broadcast(cutoff)).where(F.col("money") >= F.col("_cutoff"))
+    cutoff = profile.select("money").orderBy(F.desc("money")).limit(top).agg(F.min("money")).scalar()
+    contenders = profile.where(F.col("money") >= cutoff)
     ranked = contenders.select("phone", "money", "orders", F.rank().over(Window.orderBy(F.desc("money"))).cast("int").alias("rank"))
     return ranked.where(F.col("rank") <= top)
 

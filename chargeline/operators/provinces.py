@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chargeline.functions.numbers import MONEY_TYPE
-from chargeline.runtime import broadcast_if_small
+from chargeline.runtime import broadcast_if_small, materialize
 
 UNKNOWN_PROVINCE = "UNKNOWN"
 
@@ -81,11 +81,12 @@ def province_revenue(facts: DataFrame, dim: DataFrame) -> DataFrame:
     The ranking window runs over one row per region, a set bounded by the region file.
     """
     status = province_status(facts, dim, keep=["fee"])
-    per_province = status.groupBy("province").agg(
-        F.sum("fee").cast(MONEY_TYPE).alias("money"), F.sum("success").cast("bigint").alias("success")
+    per_province = materialize(
+        status.groupBy("province").agg(
+            F.sum("fee").cast(MONEY_TYPE).alias("money"), F.sum("success").cast("bigint").alias("success")
+        )
     )
-    everything = Window.partitionBy()
-    all_money = F.sum("money").over(everything)
+    all_money = per_province.agg(F.sum("money")).scalar()
     return per_province.select(
         "province",
         "money",

@@ -50,9 +50,5 @@ def approx_heavy_phones(facts: DataFrame, min_share: float = 0.01, counters: int
     exact = phoned.join(broadcast_if_small(candidates), "phone", "left_semi").groupBy("phone").agg(
         F.count("*").alias("orders_est")
     )
-    total = phoned.agg(F.count("*").alias("_n"))
-    return (
-        exact.crossJoin(F.broadcast(total))
-        .where(F.col("orders_est") >= F.lit(min_share) * F.col("_n"))
-        .select("phone", "orders_est")
-    )
+    total = phoned.agg(F.count("*")).scalar()
+    return exact.where(F.col("orders_est") >= F.lit(min_share) * total).select("phone", "orders_est")
