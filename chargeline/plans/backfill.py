@@ -1,8 +1,9 @@
 """Batch backfill: the whole monitoring job run once over an archived log.
 
 The log is decoded and classified once; the classified rows are persisted
-(memory and disk, recomputed from the source if an executor is lost) and feed
-every output:
+(memory and disk, recomputed from the source if an executor is lost) while the
+fact table and the quarantine are written; the other outputs are derived from
+the fact table as written.  Independent writes run as concurrent jobs:
 
 * ``facts``: the fact table, partitioned by request day, every fact as it came;
 * ``rejects``: the quarantine of messages that cannot become facts;
@@ -14,6 +15,8 @@ The report lists how many rows each output holds when read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,13 @@ from chargeline.sinks.outcomes import LakeOutcomeTable, outcome_rows_of
 OUTPUTS = ("facts", "rejects", "daily", "minute", "province")
 
 
+def _together(*writes) -> None:
+    """Run independent write jobs concurrently and wait for all of them (errors propagate)."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(write) for write in writes]:
+            done.result()
+
+
 def run_backfill(log: DataFrame, regions: DataFrame, folder: str, load_id: str = "backfill") -> DataFrame:
     """Write every output of the job under ``folder`` and return ``output, rows`` as read back."""
     spark: SparkSession = log.sparkSession
@@ -36,16 +46,21 @@ def run_backfill(log: DataFrame, regions: DataFrame, folder: str, load_id: str =
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         facts = dec.recharge_facts(classified)
-        FactTable(spark, f"{root}/facts").write_all(facts)
-        dec.rejected_records(classified).write.mode("overwrite").parquet(f"{root}/quarantine")
-        stored = FactTable(spark, f"{root}/facts").read()
-        daily_counter_rows(daily_totals(stored)).write.mode("overwrite").parquet(f"{root}/counters/daily")
-        minute_counter_rows(minute_orders(stored)).write.mode("overwrite").parquet(f"{root}/counters/minute")
-        LakeOutcomeTable(spark, f"{root}/province_outcomes").append(
-            outcome_rows_of(province_status(stored, regions)), load_id
+        _together(
+            lambda: FactTable(spark, f"{root}/facts").write_all(facts),
+            lambda: dec.rejected_records(classified).write.mode("overwrite").parquet(f"{root}/quarantine"),
         )
     finally:
         classified.unpersist()
+    # Everything else is derived from the fact table as written, not from the log again.
+    stored = FactTable(spark, f"{root}/facts").read()
+    _together(
+        lambda: daily_counter_rows(daily_totals(stored)).write.mode("overwrite").parquet(f"{root}/counters/daily"),
+        lambda: minute_counter_rows(minute_orders(stored)).write.mode("overwrite").parquet(f"{root}/counters/minute"),
+        lambda: LakeOutcomeTable(spark, f"{root}/province_outcomes").append(
+            outcome_rows_of(province_status(stored, regions)), load_id
+        ),
+    )
     daily_keys = spark.read.parquet(f"{root}/counters/daily").select("key").distinct()
     counts = [
         ("facts", FactTable(spark, f"{root}/facts").read()),
