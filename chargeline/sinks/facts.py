@@ -25,10 +25,17 @@ class FactTable:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
+        """Whether the table holds any day partition.
+
+        Dynamic partition overwrite leaves no ``_SUCCESS`` marker at the root, so
+        the partition folders themselves are the evidence.
+        """
         jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_SUCCESS")
-        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(marker)
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return False
+        return any(status.getPath().getName().startswith("day=") for status in fs.listStatus(root))
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(FACT_SCHEMA).parquet(self.path).select(*FACT_COLUMNS)
