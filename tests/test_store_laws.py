@@ -32,3 +32,16 @@ def test_counter_store_with_an_empty_log_is_the_dump(spark):
     empty = tables.topup_log().where(F.lit(False))
     merged = loads.counter_store_upsert(empty, tables.counter_dump(), run_folder(spark, "counters-empty"))
     assert sorted(merged.collect()) == sorted(tables.counter_dump().collect())
+
+
+def test_every_log_row_is_a_fact_a_reject_or_another_service(spark):
+    from chargeline.plans import jobs as plan_jobs
+
+    tables = folder("odd")
+    log = TableFolder(spark, tables).topup_log()
+    kinds = {r.kind: r["count"] for r in dec.classify(dec.decode_log(log)).groupBy("kind").count().collect()}
+    report = {r.output: r.rows for r in plan_jobs.topup_backfill_batch(spark, tables).collect()}
+    assert report["facts"] == kinds.get("fact", 0)
+    assert report["rejects"] == kinds.get("reject", 0)
+    assert report["facts"] + report["rejects"] + kinds.get("other", 0) == log.count()
+    assert report["province"] == report["facts"]
