@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from chargeline.runtime import run_folder
@@ -113,3 +114,35 @@ def test_large_slices_span_several_files_in_order(spark):
     assert all(len(t) == 1 for t in times)
     assert [min(t) for t in times] == sorted(min(t) for t in times)
     assert spark.read.parquet(replay.folder).count() == log.count()
+
+
+def test_repeating_a_batch_id_changes_no_output(spark):
+    from chargeline.sources.provinces import province_dim
+    from chargeline.streaming.monitor import TopupMonitor
+
+    tables = folder("odd")
+    log = TableFolder(spark, tables).topup_log()
+    monitor = TopupMonitor(spark, run_folder(spark, "replayed-batch"), province_dim(TableFolder(spark, tables).province_lines()))
+    first, second = log.where(F.col("partition") == 0), log.where(F.col("partition") != 0)
+    monitor.handle_batch(first, 0)
+    monitor.handle_batch(second, 1)
+    before = {name: sorted(df.collect()) for name, df in [("daily", monitor.daily_totals()), ("sizes", monitor.sink_sizes())]}
+    monitor.handle_batch(second, 1)  # the same batch again, as after a failure
+    after = {name: sorted(df.collect()) for name, df in [("daily", monitor.daily_totals()), ("sizes", monitor.sink_sizes())]}
+    assert before == after
+
+
+@pytest.mark.parametrize("cap", [40, 400])
+def test_monitor_totals_do_not_depend_on_batch_sizes(spark, cap):
+    from chargeline import jobs
+    from chargeline.sources.provinces import province_dim
+    from chargeline.streaming.monitor import TopupMonitor
+
+    tables = folder("sf0.001")
+    work = run_folder(spark, f"monitor-cap-{cap}")
+    replay = LogReplay(spark, work + "/input")
+    replay.append(TableFolder(spark, tables).topup_log(), per_partition_cap=cap)
+    monitor = TopupMonitor(spark, work + "/out", province_dim(TableFolder(spark, tables).province_lines()))
+    monitor.run(replay.stream(), work + "/checkpoint")
+    assert sorted(monitor.daily_totals().collect()) == sorted(jobs.daily_totals(spark, tables).collect())
+    assert monitor.intake_per_batch().count() == replay.batches()
