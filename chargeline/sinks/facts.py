@@ -5,7 +5,9 @@ table is replaced, so the same or overlapping log rows can be loaded again
 without duplicates, in any split or order.  Only the days an input touches
 are rewritten (dynamic partition overwrite); the merged rows of those days are
 first written to a staging folder, because Spark cannot overwrite a table it
-is reading from in the same job.
+is reading from in the same job.  Writes are grouped by day with the
+``rebalance`` hint, so adaptive execution splits a busy day over several
+tasks and files instead of sending it to one.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ class FactTable:
 
     def write_all(self, facts: DataFrame) -> None:
         """Replace the table with ``facts`` as they are, copies included (a full backfill)."""
-        facts.select(*FACT_COLUMNS).repartition("day").write.mode("overwrite").partitionBy("day").parquet(self.path)
+        facts.select(*FACT_COLUMNS).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(self.path)
 
     def upsert(self, facts: DataFrame) -> None:
         """Merge facts into the table by log position, rewriting only the days they touch."""
@@ -58,7 +60,7 @@ class FactTable:
         merged.write.mode("overwrite").parquet(staging)
         (
             self.spark.read.parquet(staging)
-            .repartition("day")
+            .hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
