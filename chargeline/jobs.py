@@ -396,3 +396,8 @@ def province_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def result_code_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Facts per result code with their share of all facts and of all failures."""
     return metrics.result_code_mix(_facts(spark, folder, keep=["result_code"]))
+
+
+def province_minute_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and failures per region and request minute."""
+    return provinces.province_minute_orders(_facts(spark, folder), _dim(spark, folder))

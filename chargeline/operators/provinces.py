@@ -133,3 +133,15 @@ def failure_rate_anomaly(daily_outcomes: DataFrame, min_orders: int = 20, z_limi
         F.stddev_pop("rate").over(region).alias("_std"),
     ).withColumn("z", (F.col("rate") - F.col("mean_rate")) / F.col("_std"))
     return scored.where((F.col("_std") > 0) & (F.abs("z") > z_limit)).select("day", "province", "rate", "mean_rate", "z")
+
+
+def province_minute_orders(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Orders and failures per region and request minute: the regional form of the order trend.
+
+    A region that stops sending orders while the others go on shows up here
+    first.  Minutes without orders for a region have no row.
+    """
+    status = province_status(facts, dim, keep=["day", "hour", "minute"])
+    return status.groupBy("day", "hour", "minute", "province").agg(
+        F.count("*").alias("order_count"), F.sum("failed").cast("bigint").alias("failed")
+    )

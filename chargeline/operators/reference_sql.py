@@ -605,3 +605,10 @@ SELECT result_code, count(*) AS facts, max(success) = 1 AS is_success, count(*)
 FROM facts GROUP BY result_code
 """
 )
+
+REGION_MINUTE_ORDERS = _with_facts(
+    """
+SELECT day, hour, minute, province_name AS province, count(*) AS order_count, CAST(sum(1 - success) AS BIGINT) AS failed
+FROM status GROUP BY day, hour, minute, province_name
+"""
+)

@@ -33,6 +33,7 @@ CASES = {
     "legacy_outcome_failures": ref.LEGACY_REGION_FAILURES,
     "counter_dump_parse": ref.STORED_DAILY_COUNTERS,
     "result_code_mix": ref.RESULT_CODE_MIX,
+    "province_minute_orders": ref.REGION_MINUTE_ORDERS,
     "unknown_province_audit": ref.UNKNOWN_REGION_CODES,
     "province_daily_outcomes": ref.REGION_DAILY_OUTCOMES,
     "province_revenue": ref.REGION_REVENUE,
