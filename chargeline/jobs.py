@@ -401,3 +401,8 @@ def result_code_mix(spark: SparkSession, folder: str) -> DataFrame:
 def province_minute_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and failures per region and request minute."""
     return provinces.province_minute_orders(_facts(spark, folder), _dim(spark, folder))
+
+
+def session_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of silences between a phone's consecutive recharges."""
+    return phones.session_gap_profile(_phone_facts(spark, folder))

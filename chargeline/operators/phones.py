@@ -157,3 +157,66 @@ def channel_gateway_outcomes(facts: DataFrame) -> DataFrame:
     return agg.select(
         "channel_code", "gateway_id", "orders", "success", (F.col("success") / F.col("orders")).alias("success_rate"), "money"
     )
+
+
+# Upper bounds (ms, inclusive) of the silence classes in the gap profile, with their labels.
+GAP_CLASSES = (
+    ("up to 1 s", 1_000),
+    ("up to 10 s", 10_000),
+    ("up to 1 min", 60_000),
+    ("up to 10 min", 600_000),
+    ("up to 30 min", 1_800_000),
+    ("up to 1 h", 3_600_000),
+    ("up to 6 h", 21_600_000),
+    ("up to 1 day", 86_400_000),
+    ("up to 7 days", 604_800_000),
+)
+GAP_BUCKET_MS = 3_600_000
+
+
+def previous_request_times(facts: DataFrame, bucket_ms: int = GAP_BUCKET_MS) -> DataFrame:
+    """Each phone's distinct request times with the phone's previous distinct request time (NULL for the first).
+
+    Within a bucket of ``bucket_ms`` the previous time comes from an ordered
+    window; the first time of a bucket takes the latest time of the phone's
+    nearest earlier active bucket, found with a window over one summary row per
+    (phone, active bucket).  No phone's history is sorted in one task.
+    """
+    times = materialize(
+        with_phone(facts)
+        .select("phone", "request_ms")
+        .distinct()
+        .withColumn("_bucket", F.floor(F.col("request_ms") / bucket_ms))
+    )
+    in_bucket = Window.partitionBy("phone", "_bucket").orderBy("request_ms")
+    lagged = times.withColumn("_prev", F.lag("request_ms").over(in_bucket))
+    last_per_bucket = times.groupBy("phone", "_bucket").agg(F.max("request_ms").alias("_last"))
+    earlier = Window.partitionBy("phone").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_per_bucket.select("phone", "_bucket", F.max("_last").over(earlier).alias("_before"))
+    joined = lagged.join(carried, ["phone", "_bucket"], "left")
+    return joined.select("phone", "request_ms", F.coalesce("_prev", "_before").alias("previous_ms"))
+
+
+def session_gap_profile(facts: DataFrame) -> DataFrame:
+    """How long phones stay silent between consecutive recharges, in classes from 1 s to over 7 days.
+
+    One row per class: its label, inclusive upper bound (NULL for the last),
+    the number of silences, their share and the cumulative share.
+    """
+    gaps = previous_request_times(facts).where(F.col("previous_ms").isNotNull())
+    silence = F.col("request_ms") - F.col("previous_ms")
+    label = F.lit("over 7 days")
+    bound = F.lit(None).cast("bigint")
+    for name, upper in reversed(GAP_CLASSES):
+        label = F.when(silence <= upper, F.lit(name)).otherwise(label)
+        bound = F.when(silence <= upper, F.lit(upper).cast("bigint")).otherwise(bound)
+    counted = materialize(gaps.groupBy(label.alias("gap_class"), bound.alias("upper_ms")).agg(F.count("*").alias("gaps")))
+    total = counted.agg(F.sum("gaps")).scalar()
+    running = Window.orderBy(F.coalesce("upper_ms", F.lit(2**62))).rowsBetween(Window.unboundedPreceding, 0)
+    return counted.select(
+        "gap_class",
+        "upper_ms",
+        "gaps",
+        (F.col("gaps") / total).alias("share"),
+        (F.sum("gaps").over(running) / total).alias("cum_share"),
+    )

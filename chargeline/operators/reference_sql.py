@@ -612,3 +612,25 @@ SELECT day, hour, minute, province_name AS province, count(*) AS order_count, CA
 FROM status GROUP BY day, hour, minute, province_name
 """
 )
+
+SESSION_GAP_PROFILE = _with_facts(
+    """,
+gaps AS (
+    SELECT request_ms - lag(request_ms) OVER (PARTITION BY phone ORDER BY request_ms) AS g
+    FROM (SELECT DISTINCT phone, request_ms FROM facts WHERE phone IS NOT NULL)
+),
+classes AS (
+    SELECT CASE WHEN g <= 1000 THEN 'up to 1 s' WHEN g <= 10000 THEN 'up to 10 s' WHEN g <= 60000 THEN 'up to 1 min'
+                WHEN g <= 600000 THEN 'up to 10 min' WHEN g <= 1800000 THEN 'up to 30 min'
+                WHEN g <= 3600000 THEN 'up to 1 h' WHEN g <= 21600000 THEN 'up to 6 h'
+                WHEN g <= 86400000 THEN 'up to 1 day' WHEN g <= 604800000 THEN 'up to 7 days' ELSE 'over 7 days' END AS gap_class,
+           CASE WHEN g <= 1000 THEN 1000 WHEN g <= 10000 THEN 10000 WHEN g <= 60000 THEN 60000 WHEN g <= 600000 THEN 600000
+                WHEN g <= 1800000 THEN 1800000 WHEN g <= 3600000 THEN 3600000 WHEN g <= 21600000 THEN 21600000
+                WHEN g <= 86400000 THEN 86400000 WHEN g <= 604800000 THEN 604800000 END AS upper_ms
+    FROM gaps WHERE g IS NOT NULL
+)
+SELECT gap_class, CAST(upper_ms AS BIGINT) AS upper_ms, count(*) AS gaps, count(*) / sum(count(*)) OVER () AS share,
+       sum(count(*)) OVER (ORDER BY coalesce(upper_ms, 4611686018427387904)) / sum(count(*)) OVER () AS cum_share
+FROM classes GROUP BY gap_class, upper_ms
+"""
+).replace("\n,\ngaps AS", ",\ngaps AS", 1)

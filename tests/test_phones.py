@@ -128,3 +128,18 @@ def test_payer_groups_match_union_find(spark, scale):
     )
     actual = jobs.payer_phone_groups(spark, tables).collect()
     assert_same_rows(actual, union_find_groups(links))
+
+
+def test_previous_times_match_brute_force(spark):
+    rows = made_up_facts(7)
+    got = {(r.phone, r.request_ms): r.previous_ms for r in phones.previous_request_times(facts_frame(spark, rows)).collect()}
+    expected = {}
+    by_phone = {}
+    for ph, ms, _ in rows:
+        by_phone.setdefault(ph, set()).add(ms)
+    for ph, times in by_phone.items():
+        previous = None
+        for ms in sorted(times):
+            expected[(ph, ms)] = previous
+            previous = ms
+    assert got == expected

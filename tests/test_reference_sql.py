@@ -34,6 +34,7 @@ CASES = {
     "counter_dump_parse": ref.STORED_DAILY_COUNTERS,
     "result_code_mix": ref.RESULT_CODE_MIX,
     "province_minute_orders": ref.REGION_MINUTE_ORDERS,
+    "session_gap_profile": ref.SESSION_GAP_PROFILE,
     "unknown_province_audit": ref.UNKNOWN_REGION_CODES,
     "province_daily_outcomes": ref.REGION_DAILY_OUTCOMES,
     "province_revenue": ref.REGION_REVENUE,
