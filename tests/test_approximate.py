@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-import pandas as pd
 import pytest
 
 from chargeline import jobs
