@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chargeline.functions.stamps import MILLIS_PER_DAY, utc_day_text, utc_hour_text, utc_minute_text
 from chargeline.operators import decode as dec
@@ -28,6 +29,9 @@ ARRIVAL_SLICE_MS = 2 * MILLIS_PER_DAY
 # The project's intake cap: 100 messages per second per partition over 3-second batches.
 MESSAGES_PER_PARTITION_PER_BATCH = 300
 RESUME_AT = "2025-11-16T00:00:00Z"
+PUBLISHED_COUNTERS = T.StructType(
+    [T.StructField("key", T.StringType()), T.StructField("field", T.StringType()), T.StructField("value", T.LongType())]
+)
 
 
 def _replay(spark: SparkSession, folder: str, purpose: str, cap=None, slice_ms=None, log=None):
@@ -147,9 +151,9 @@ def stream_rejects_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.rows()
 
 
-def _monitor(spark: SparkSession, folder: str, work: str) -> TopupMonitor:
+def _monitor(spark: SparkSession, folder: str, work: str, publish=None) -> TopupMonitor:
     regions = province_dim(TableFolder(spark, folder).province_lines())
-    return TopupMonitor(spark, f"{work}/outputs", regions)
+    return TopupMonitor(spark, f"{work}/outputs", regions, publish=publish)
 
 
 def topup_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,3 +193,17 @@ def stream_resume(spark: SparkSession, folder: str, resume_at: str = RESUME_AT)
     resumed = _monitor(spark, folder, work)
     resumed.run(replay.stream(), f"{work}/checkpoint")
     return resumed.daily_totals()
+
+
+def stream_counter_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """What the monitoring job publishes to the counter store after each micro-batch.
+
+    Each batch publishes the absolute counters of the days and minutes it
+    touched; the returned rows are ``batch_id, key, field, value``.  The last
+    value published for a key and field is its final counter.
+    """
+    work, replay = _replay(spark, folder, "stream-counter-publish", slice_ms=COARSE_SLICE_MS)
+    published = BatchTable(spark, f"{work}/published", PUBLISHED_COUNTERS)
+    monitor = _monitor(spark, folder, work, publish=published.write)
+    monitor.run(replay.stream(), f"{work}/checkpoint")
+    return published.read().select("batch_id", "key", "field", "value")

@@ -89,7 +89,7 @@ def test_monitor_counters_survive_compaction_and_publish(spark):
     replay.append(TableFolder(spark, tables).topup_log(), slice_ms=2 * 86_400_000)
     monitor = TopupMonitor(
         spark, work + "/out", province_dim(TableFolder(spark, tables).province_lines()),
-        publish=lambda rows: published.append(rows.count()), compact_every=3,
+        publish=lambda rows, batch_id: published.append(rows.count()), compact_every=3,
     )
     monitor.run(replay.stream(), work + "/checkpoint")
     expected = sorted(tuple(r) for r in jobs.daily_totals(spark, tables).collect())
@@ -146,3 +146,19 @@ def test_monitor_totals_do_not_depend_on_batch_sizes(spark, cap):
     monitor.run(replay.stream(), work + "/checkpoint")
     assert sorted(monitor.daily_totals().collect()) == sorted(jobs.daily_totals(spark, tables).collect())
     assert monitor.intake_per_batch().count() == replay.batches()
+
+
+def test_published_counters_end_at_the_final_counters(spark):
+    from chargeline.operators import reference_sql as ref
+    from chargeline.streaming import jobs as stream_jobs
+    from tests.conftest import duckdb_rows
+
+    tables = folder("sf0.001")
+    published = stream_jobs.stream_counter_publish(spark, tables)
+    batches = published.select("batch_id").distinct().count()
+    assert batches > 1
+    last = {}
+    for r in sorted(published.collect(), key=lambda r: r.batch_id):
+        last[(r.key, r.field)] = r.value
+    expected = {(k, f): v for k, f, v in duckdb_rows(tables, ref.DAILY_COUNTER_ROWS) + duckdb_rows(tables, ref.MINUTE_COUNTER_ROWS)}
+    assert last == expected
