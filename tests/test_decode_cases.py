@@ -104,3 +104,24 @@ def test_fee_rounds_half_up(spark):
     values = [message(fee=f, stamp="20170414010000000", notify="20170414010001000") for f in ("10.005", "-10.005", "7")]
     fees = sorted(r.fee for r in dec.facts_from_log(frame(spark, values)).collect())
     assert fees == [Decimal("-10.01"), Decimal("7.00"), Decimal("10.01")]
+
+
+def test_escaped_unicode_is_decoded(spark):
+    # Made-up message whose service name and status text use JSON escapes.
+    value = ('{"serviceName":"\\u0072eChargeNotifyReq","bussinessRst":"0000","chargefee":"100",'
+             '"provinceCode":"\\u0032\\u0038\\u0030","requestId":"20170414010000000' + SUFFIX + '",'
+             '"receiveNotifyTime":"20170414010001000","retMsg":"\\u5904\\u7406\\u6210\\u529f"}')
+    row = dec.decode_log(frame(spark, [value])).collect()[0]
+    assert row.service_name == "reChargeNotifyReq" and row.province_code == "280"
+    assert dec.facts_from_log(frame(spark, [value])).count() == 1
+
+
+def test_an_empty_code_never_finds_a_region(spark):
+    from chargeline.operators.provinces import province_lookup
+    from chargeline.sources.provinces import province_dim
+
+    # Made-up region lines: one starts with a blank, which yields an empty code.
+    lines = spark.createDataFrame([(1, " 100 北原"), (2, "200 南川")], "line_no int, line string")
+    values = [message(province=p, stamp="20170414010000000", notify="20170414010001000") for p in ("", "200", " 100")]
+    looked_up = province_lookup(dec.facts_from_log(frame(spark, values)), province_dim(lines)).collect()
+    assert sorted((r.province_code, r.province) for r in looked_up) == [("", None), (" 100", None), ("200", "南川")]
