@@ -4,8 +4,10 @@ A folder holds one Parquet table per name: ``topup_log`` (the message log with
 its Kafka envelope), ``province_lines`` (the region file), ``offset_hash``
 (saved read positions), ``counter_dump`` (counters of an earlier run) and
 ``outcome_rows`` (the relational outcome table an earlier run appended to).
-Every job returns a lazy DataFrame; nothing is collected to the driver except
-where a job writes outputs and reports on them.
+Every job returns a DataFrame.  Only bounded values reach the driver: row-count
+checks before a broadcast, scalar totals and fitted model parameters.  Jobs
+whose branches share an intermediate write it once under the checkpoint folder
+when they are called.
 """
 
 from __future__ import annotations
