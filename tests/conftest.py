@@ -7,7 +7,6 @@ The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from the
 from __future__ import annotations
 
 import os
-import tempfile
 from decimal import Decimal
 
 import duckdb
@@ -27,16 +26,16 @@ def folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="chargeline-tests-")
-    session = (
+    builder = (
         SparkSession.builder.master("local[8]")
         .appName("chargeline-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", checkpoints)
-        .getOrCreate()
     )
+    # The checkpoint folder comes from the configuration; where none is set, the
+    # library itself creates a local one on first use.
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
