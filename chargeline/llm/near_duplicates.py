@@ -1,20 +1,24 @@
 """Near-duplicate detection with bottom-k sketches from one hash function.
 
 A text is the set of its word shingles.  Its sketch is the ``SKETCH`` least hashes of
-that set, in order.  Texts that share most shingles share most of their sketch, and
-so share runs of ``RUN`` neighbouring sketch values; the inverted lists of these runs
-generate candidates.  The share of common values in the union of two sketches
-estimates their similarity and filters the candidates; the exact Jaccard similarity of
-the full sets then decides.  At a similarity of 0.8 the chance that two texts share no
-run, or that the estimate falls below its limit, is about one in a hundred million.
+that set, in order.  Texts that share most shingles share most of their sketch, and so
+share runs of ``RUN`` neighbouring sketch values.  Half of all runs, chosen by hash,
+are kept in inverted lists, which generate the overlaps.  The share of common values in
+the union of two sketches then estimates their similarity and filters, and the exact
+Jaccard similarity of the full sets decides.  At a similarity of exactly 0.8 the chance
+that two texts share no list is one in a million, and less above.
 
 Groups of copies never become all their pairs:
 
 * texts with the same set are one class, found by grouping, and take part once;
-* each inverted list is first compared with its least member only, which joins a group
-  of near copies to one component in a number of comparisons linear in its size;
-* only lists that still hold several components are then compared across these
-  components, so no link between different groups is missed.
+* each class is first compared with one other, the head that most of its lists name,
+  then once more with the best head outside its component: this joins a group of near
+  copies to one component in a number of comparisons linear in its size;
+* lists that still hold several components have these components compared with one
+  another in full, so no link between different groups is missed.
+
+Comparisons are made in blocks: a task gets up to ``BLOCK`` sets of either side of a
+group, so the largest group spreads over many tasks.
 
 Edge cases: a NULL or blank text has an empty set and is linked with nothing, so it
 stands alone.  A text with fewer words than a shingle is one shingle.  Rows repeating
@@ -41,8 +45,13 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 SKETCH = 64
 RUN = 3
-# Candidates whose sketches agree on less than this share of their union's sketch are dropped.
-LEAST_ESTIMATE = 0.45
+# Sets whose sketches agree on less of their union's sketch than the wanted similarity less this are not compared.
+ESTIMATE_MARGIN = 0.3
+# Times each class is compared with the head that suits it best, before whole components are compared.
+HEAD_ROUNDS = 2
+# Lists that two components must share for that; linked texts share fewer once in 50,000 times at the limit.
+LEAST_SHARED = 2
+BLOCK = 256
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -102,12 +111,12 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def _run_keys(sketch: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of neighbouring sketch values; a shorter sketch is one run."""
+    """Hashes of the runs of neighbouring sketch values, every other one by hash; a short sketch is one run."""
     width = min(RUN, len(sketch))
     keys = sketch[: len(sketch) - width + 1].copy()
     for k in range(1, width):
         keys = _mixed(keys * _ODD + sketch[k : len(sketch) - width + 1 + k])
-    return keys
+    return keys[keys & np.uint64(1) == 0] if len(sketch) >= SKETCH else keys
 
 
 def _long_lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -115,98 +124,168 @@ def _long_lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64))
 
 
+def _set_ids(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array(np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], dtype=np.uint64).view(np.int64))
+
+
 def with_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``docs`` with ``set_id`` (a 128-bit name of its shingle set), ``n_shingles`` and ``sketch``."""
+    """``docs`` with ``set_id`` (a hash naming its shingle set), ``n_shingles`` and ``runs``."""
 
     def prepare():
         def compute(texts: pa.Array) -> list[pa.Array]:
             sets = shingle_sets(texts, size)
-            return [
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.array([len(s) for s in sets], pa.int64()),
-                _long_lists([s[:SKETCH] for s in sets]),
-            ]
+            runs = _long_lists([_run_keys(s[:SKETCH]) for s in sets])
+            return [_set_ids(sets), pa.array([len(s) for s in sets], pa.int64()), runs]
 
         return compute
 
     fields = [
-        T.StructField("set_id", T.BinaryType()),
+        T.StructField("set_id", T.LongType()),
         T.StructField("n_shingles", T.LongType()),
-        T.StructField("sketch", T.ArrayType(T.LongType())),
+        T.StructField("runs", T.ArrayType(T.LongType())),
     ]
     return add_arrow_columns(docs, "text", fields, prepare)
 
 
-def _with_runs(classes: DataFrame) -> DataFrame:
-    """``set_id, run`` for every run of every class."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets reach the similarity: by size, then by their sketches, then exactly."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    if min(len(a), len(b)) > 2 * SKETCH:
+        both = np.sort(np.concatenate([a[:SKETCH], b[:SKETCH]]))
+        repeated = both[1:] == both[:-1]
+        # Of the union's SKETCH least values, how many lie in both sketches.
+        union = np.flatnonzero(np.concatenate([[True], ~repeated]))[:SKETCH]
+        if np.count_nonzero(repeated[: union[-1] + 1]) < (percent / 100 - ESTIMATE_MARGIN) * SKETCH:
+            return False
+    merged = np.concatenate([a, b])
+    merged.sort(kind="stable")
+    common = np.count_nonzero(merged[1:] == merged[:-1])
+    return 100 * common >= percent * (len(merged) - common)
+
+
+def _links(groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``u, v`` between the two sides of every group, enough to join what is joined.
+
+    ``groups`` has ``grp, set_id, is_left``.  Every right member is compared with the left
+    ones of a block until one is similar.  Sets are built again from the texts, only
+    for the classes named in ``groups``.
+    """
+    groups = materialize(groups)
+    blocks = lambda side: F.ceil(F.sum(side.cast("int")) / BLOCK)
+    counts = groups.groupBy("grp").agg(
+        blocks(F.col("is_left")).alias("_left"), blocks(~F.col("is_left")).alias("_right")
+    )
+    # A member has one block on its own side and meets every block of the other side.
+    own = lambda n: F.pmod(F.xxhash64("set_id"), n)
+    routes = (
+        groups.join(counts, "grp")
+        .withColumn("_other", F.explode(F.sequence(F.lit(1), F.when(F.col("is_left"), F.col("_right")).otherwise(F.col("_left")))))
+        .select(
+            "set_id",
+            "is_left",
+            F.when(F.col("is_left"), F.xxhash64("grp", own(F.col("_left")), F.col("_other") - 1))
+            .otherwise(F.xxhash64("grp", F.col("_other") - 1, own(F.col("_right"))))
+            .alias("cell"),
+        )
+    )
+    needed = classes.join(groups.select("set_id").distinct(), "set_id").select("text_key", "first_id")
+    needed = broadcast_if_small(materialize(needed).withColumnRenamed("text_key", "_key"))
+    keyed = docs.select("doc_id", "text").withColumn("_text_key", F.xxhash64("text"))
+    texts = keyed.join(
+        needed, (keyed["_text_key"] == needed["_key"]) & keyed["doc_id"].eqNullSafe(needed["first_id"]), "left_semi"
+    ).select("text")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = [_run_keys(s.values.to_numpy().view(np.uint64)) for s in batch.column("sketch")]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), _long_lists(runs)], names=["set_id", "runs"])
+            for part in text_slices(batch, "text"):
+                sets = shingle_sets(pa.compute.fill_null(part.column("text"), ""), size)
+                yield pa.RecordBatch.from_arrays([_set_ids(sets), _long_lists(sets)], names=["set_id", "shingles"])
 
-    return classes.select("set_id", "sketch").mapInArrow(run, "set_id BINARY, runs ARRAY<BIGINT>").select(
-        "set_id", F.explode("runs").alias("run")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, left = None, {}
+        for batch in batches:
+            found = []
+            offsets, values = batch.column("shingles").offsets.to_numpy(), batch.column("shingles").values.to_numpy()
+            rows = zip(*(batch.column(c).to_pylist() for c in ("cell", "is_left", "set_id")), offsets[:-1], offsets[1:])
+            for at, is_left, set_id, start, end in rows:
+                if at != cell:
+                    cell, left = at, {}
+                members = values[start:end].view(np.uint64)
+                if is_left:
+                    left[set_id] = members.copy()
+                else:
+                    near = next((u for u, s in left.items() if u != set_id and _similar(s, members, percent)), None)
+                    if near is not None:
+                        found.append((near, set_id))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["u", "v"])
+
+    return (
+        texts.mapInArrow(build, "set_id BIGINT, shingles ARRAY<BIGINT>")
+        .join(broadcast_if_small(materialize(routes)), "set_id")
+        .repartition("cell")
+        .sortWithinPartitions("cell", F.desc("is_left"))
+        .select("cell", "is_left", "set_id", "shingles")
+        .mapInArrow(compare, "u BIGINT, v BIGINT")
     )
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of classes whose full sets reach the similarity.
-
-    Sketches filter first.  Full sets are built again from the texts, only for classes
-    in a remaining pair.
-    """
-    sketches = classes.select("set_id", "n_shingles", "sketch")
-    side = lambda name: sketches.select(
-        F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}")
+def _parts(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``set_id, part``: the component of every class under the links found so far."""
+    found = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("_part"))
+    return materialize(
+        classes.select("set_id").join(found, "set_id", "left").select("set_id", F.coalesce("_part", "set_id").alias("part"))
     )
-    sized = (100 * F.least("n_a", "n_b")) >= percent * F.greatest("n_a", "n_b")
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("s_a"), batch.column("s_b")):
-                a, b = a.values.to_numpy().view(np.uint64), b.values.to_numpy().view(np.uint64)
-                union = np.union1d(a, b)[:SKETCH]
-                common = np.intersect1d(a, b, assume_unique=True)
-                keep.append(np.count_nonzero(common <= union[-1]) >= LEAST_ESTIMATE * len(union))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    candidates = materialize(
-        pairs.join(side("a"), "a").join(side("b"), "b").where(sized).select("a", "b", "s_a", "s_b")
-        .mapInArrow(likely, "a BINARY, b BINARY")
-    )
-    needed = candidates.select(F.col("a").alias("set_id")).union(candidates.select("b")).distinct()
-    texts = needed.join(classes.select("set_id", "text_key"), "set_id").select("text_key")
-    found = docs.select("text").withColumn("text_key", F.xxhash64("text")).join(
-        broadcast_if_small(texts), "text_key", "left_semi"
+
+def _head_groups(heads: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each class with the head outside its component that it shares most lists with."""
+    of = lambda name: parts.select(F.col("set_id").alias(name), F.col("part").alias(f"part_{name}"))
+    best = (
+        heads.join(of("head"), "head")
+        .join(of("set_id"), "set_id")
+        .where("part_head != part_set_id")
+        .groupBy("set_id")
+        .agg(F.max(F.struct("shared", "head")).alias("_best"))
+        .select(F.col("_best.head").alias("grp"), "set_id", F.lit(False).alias("is_left"))
     )
+    return best.union(best.select("grp", F.col("grp").alias("set_id"), F.lit(True)).distinct())
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                full = shingle_sets(pa.compute.fill_null(part.column("text"), ""), size)
-                names = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in full], pa.binary())
-                yield pa.RecordBatch.from_arrays([names, _long_lists(full)], names=["set_id", "shingles"])
 
-    full = (
-        found.dropDuplicates(["text_key"]).select("text").mapInArrow(sets, "set_id BINARY, shingles ARRAY<BIGINT>")
-    )
+def _component_groups(listed: DataFrame, classes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Components that may hold a link: the larger one on the left, members of all smaller ones on the right.
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("s_a"), batch.column("s_b")):
-                a, b = a.values.to_numpy(), b.values.to_numpy()
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    full = materialize(full)
-    of = lambda name: full.select(F.col("set_id").alias(name), F.col("shingles").alias(f"s_{name}"))
-    return candidates.join(of("a"), "a").join(of("b"), "b").select("a", "b", "s_a", "s_b").mapInArrow(
-        similar, "a BINARY, b BINARY"
+    They share as many lists as linked texts do, and their set sizes allow the similarity.
+    """
+    ranges = materialize(
+        parts.join(classes.select("set_id", "n_shingles"), "set_id")
+        .groupBy("part")
+        .agg(F.count("*").alias("n"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    )
+    met = listed.join(parts, "set_id").select("run", "part").distinct().join(ranges, "part")
+    several = met.groupBy("run").agg(F.count("*").alias("_n")).where("_n > 1").select("run")
+    met = materialize(met.join(several, "run"))
+    side = lambda s: met.select("run", *[F.col(c).alias(f"{c}_{s}") for c in ("part", "n", "low", "high")])
+    fits = (100 * F.col("high_p") >= percent * F.col("low_q")) & (100 * F.col("high_q") >= percent * F.col("low_p"))
+    shared = F.when(F.least("low_p", "low_q") >= 2 * SKETCH, LEAST_SHARED).otherwise(1)
+    pairs = (
+        side("p")
+        .join(side("q"), "run")
+        .where((F.col("part_p") < F.col("part_q")) & fits)
+        .groupBy("part_p", "part_q", "n_p", "n_q", shared.alias("_least"))
+        .agg(F.count("*").alias("_shared"))
+        .where("_shared >= _least")
     )
+    p_larger = F.col("n_p") >= F.col("n_q")
+    sides = materialize(
+        pairs.select(
+            F.when(p_larger, F.col("part_p")).otherwise(F.col("part_q")).alias("grp"),
+            F.when(p_larger, F.col("part_q")).otherwise(F.col("part_p")).alias("part"),
+        )
+    )
+    right = sides.join(parts, "part").select("grp", "set_id", F.lit(False).alias("is_left"))
+    left = sides.select(F.col("grp").alias("part")).distinct().join(parts, "part")
+    return right.union(left.select(F.col("part").alias("grp"), "set_id", F.lit(True)))
 
 
 def group_near_duplicates(
@@ -220,53 +299,35 @@ def group_near_duplicates(
     members = materialize(
         with_sets(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), shingle_words).drop("text")
     )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_last"), "doc_id", "text_key")).alias("_first")
     classes = materialize(
         members.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.min("text_key").alias("text_key"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("sketch").alias("sketch"),
-        )
+        .agg(first, F.first("n_shingles").alias("n_shingles"), F.first("runs").alias("runs"))
+        .select("set_id", "n_shingles", F.col("_first.doc_id").alias("first_id"), F.col("_first.text_key").alias("text_key"), "runs")
     )
-    runs = _with_runs(classes)
+    runs = classes.select("set_id", F.explode("runs").alias("run"))
     lists = runs.groupBy("run").agg(F.min("set_id").alias("head"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
     listed = materialize(runs.join(lists, "run"))
-    to_head = listed.where("set_id != head").select(F.col("head").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = materialize(_verified(to_head, classes, docs, shingle_words, percent))
-
-    joined = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    part = joined.select(F.col("node").alias("set_id"), F.col("component").alias("part"))
-    placed = materialize(
-        listed.join(part, "set_id", "left").select("run", "set_id", F.coalesce("part", "set_id").alias("part"), "head")
-    )
-    heads = placed.where("set_id = head").select("run", F.col("part").alias("head_part")).distinct()
-    # What is not in its list's first component still has to meet the rest of the list.
-    others = placed.join(heads, "run").where("part != head_part")
-    open_lists = others.select("run").distinct()
-    rest = placed.join(open_lists, "run", "left_semi")
-    across = (
-        others.select("run", F.col("set_id").alias("x"), F.col("part").alias("part_x"), "head_part")
-        .join(rest.select("run", F.col("set_id").alias("y"), F.col("part").alias("part_y"), "head"), "run")
-        .where("part_x != part_y AND y != head AND (part_y = head_part OR x < y)")
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-    )
-    more = materialize(_verified(across, classes, docs, shingle_words, percent))
-    components = connected_components(links.union(more).select(F.col("a").alias("u"), F.col("b").alias("v")))
-
-    class_part = classes.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "set_id", "first_id", F.coalesce("component", "set_id").alias("part")
+    heads = materialize(
+        listed.where("set_id != head").groupBy("head", "set_id").agg(F.count("*").alias("shared"))
     )
+    parts = classes.select("set_id", F.col("set_id").alias("part"))
+    links = None
+    for stage in range(HEAD_ROUNDS + 1):
+        groups = _head_groups(heads, parts) if stage < HEAD_ROUNDS else _component_groups(listed, classes, parts, percent)
+        found = materialize(_links(groups, classes, docs, shingle_words, percent))
+        links = found if links is None else links.union(found)
+        parts = _parts(classes, links)
+
+    class_part = classes.select("set_id", "first_id").join(parts, "set_id")
     least = class_part.groupBy("part").agg(F.min("first_id").alias("component_id"))
     named = class_part.join(least, "part").select("set_id", "component_id", "part")
-    alone = F.col("n_shingles") == 0
-    return members.join(named, "set_id", "left").select(
+    return members.drop("runs").join(named, "set_id", "left").select(
         "doc_id",
         "text_key",
         "n_shingles",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         "part",
     )
 
