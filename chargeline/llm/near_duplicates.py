@@ -32,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -199,7 +200,7 @@ def _links(groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, pe
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sets = shingle_sets(pa.compute.fill_null(part.column("text"), ""), size)
+                sets = shingle_sets(pc.fill_null(part.column("text"), ""), size)
                 yield pa.RecordBatch.from_arrays([_set_ids(sets), _long_lists(sets)], names=["set_id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

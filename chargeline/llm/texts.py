@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +24,7 @@ def words(text: Column) -> Column:
 
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``SLICE_BYTES`` of text, so memory stays bounded."""
-    lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start = held = 0
     for i, n in enumerate(lengths):
         if i > start and held + n > SLICE_BYTES:
@@ -52,7 +53,7 @@ def add_arrow_columns(
         make = prepare()
         for batch in batches:
             for part in text_slices(batch, text):
-                values = pa.compute.fill_null(part.column(text), "")
+                values = pc.fill_null(part.column(text), "")
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *make(values)], names=[*part.schema.names, *(f.name for f in fields)]
                 )
