@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeline.llm.texts import add_arrow_columns
+from chargeline.llm.texts import add_arrow_columns, hashed_sample
 
 # Kind, pattern, and the fewest characters of the named group that count.
 ASSIGN = re.compile(
@@ -83,15 +83,11 @@ def random_samples(count: int = 4000, seed: int = 7) -> list[str]:
 def identifier_samples(docs: DataFrame, sample_rows: int = 2000) -> list[str]:
     """Ordinary identifiers: words of a bounded sample of documents, joined as names in code and paths are.
 
-    The sample is the ``sample_rows`` texts least by hash, so it is the same on every
-    run.  Words that hold a pattern's match are left out.
+    The sample holds about ``sample_rows`` texts drawn by hash, the same on every run.
     """
     found = F.regexp_extract_all(F.col("text"), F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{3,12}(?![A-Za-z0-9])"), F.lit(0))
     rows = (
-        docs.where(F.col("text").isNotNull())
-        .select(F.xxhash64("text").alias("_order"), "text")
-        .orderBy("_order")
-        .limit(sample_rows)
+        hashed_sample(docs.where(F.col("text").isNotNull()), F.col("text"), sample_rows)
         .select(F.slice(found, 1, 60).alias("names"))
         .collect()
     )

@@ -22,6 +22,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_RUN), "")
 
 
+def hashed_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """About ``size`` of ``rows``, or all if there are fewer: those whose key hashes into one of n / size classes.
+
+    The same rows are drawn on every run, and no task or driver has to rank them.
+    """
+    classes = max(1, rows.count() // size)
+    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(classes)) == 0).limit(2 * size)
+
+
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``SLICE_BYTES`` of text, so memory stays bounded."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
