@@ -14,8 +14,8 @@ Groups of copies never become all their pairs:
 * each class is first compared with one other, the head that most of its lists name,
   then once more with the best head outside its component: this joins a group of near
   copies to one component in a number of comparisons linear in its size;
-* lists that still hold several components have these components compared with one
-  another in full, so no link between different groups is missed.
+* where the texts under one head still form several components, all outside the largest
+  one are compared with all texts under that head, so no link between components is missed.
 
 Comparisons are made in blocks: a task gets up to ``BLOCK`` sets of either side of a
 group, so the largest group spreads over many tasks.
@@ -50,9 +50,7 @@ RUN = 3
 ESTIMATE_MARGIN = 0.3
 # Times each class is compared with the head that suits it best, before whole components are compared.
 HEAD_ROUNDS = 2
-# Lists that two components must share for that; linked texts share fewer once in 50,000 times at the limit.
-LEAST_SHARED = 2
-BLOCK = 256
+BLOCK = 1024
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -168,8 +166,8 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 def _links(groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``u, v`` between the two sides of every group, enough to join what is joined.
 
-    ``groups`` has ``grp, set_id, is_left``.  Every right member is compared with the left
-    ones of a block until one is similar.  Sets are built again from the texts, only
+    ``groups`` has ``grp, set_id, part, is_left``.  Every right member is compared with the
+    left ones of a block that are in other parts, once per part that it joins.  Sets are built again from the texts, only
     for the classes named in ``groups``.
     """
     groups = materialize(groups)
@@ -185,6 +183,7 @@ def _links(groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, pe
         .select(
             "set_id",
             "is_left",
+            "part",
             F.when(F.col("is_left"), F.xxhash64("grp", own(F.col("_left")), F.col("_other") - 1))
             .otherwise(F.xxhash64("grp", F.col("_other") - 1, own(F.col("_right"))))
             .alias("cell"),
@@ -208,17 +207,19 @@ def _links(groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, pe
         for batch in batches:
             found = []
             offsets, values = batch.column("shingles").offsets.to_numpy(), batch.column("shingles").values.to_numpy()
-            rows = zip(*(batch.column(c).to_pylist() for c in ("cell", "is_left", "set_id")), offsets[:-1], offsets[1:])
-            for at, is_left, set_id, start, end in rows:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("cell", "is_left", "set_id", "part")), offsets[:-1], offsets[1:])
+            for at, is_left, set_id, part, start, end in rows:
                 if at != cell:
                     cell, left = at, {}
                 members = values[start:end].view(np.uint64)
                 if is_left:
-                    left[set_id] = members.copy()
+                    left[set_id] = (part, members.copy())
                 else:
-                    near = next((u for u, s in left.items() if u != set_id and _similar(s, members, percent)), None)
-                    if near is not None:
-                        found.append((near, set_id))
+                    joined = {part}
+                    for other, (other_part, other_members) in left.items():
+                        if other_part not in joined and _similar(other_members, members, percent):
+                            joined.add(other_part)
+                            found.append((other, set_id))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["u", "v"])
 
     return (
@@ -226,7 +227,7 @@ def _links(groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, pe
         .join(broadcast_if_small(materialize(routes)), "set_id")
         .repartition("cell")
         .sortWithinPartitions("cell", F.desc("is_left"))
-        .select("cell", "is_left", "set_id", "shingles")
+        .select("cell", "is_left", "set_id", "part", "shingles")
         .mapInArrow(compare, "u BIGINT, v BIGINT")
     )
 
@@ -248,45 +249,32 @@ def _head_groups(heads: DataFrame, parts: DataFrame) -> DataFrame:
         .where("part_head != part_set_id")
         .groupBy("set_id")
         .agg(F.max(F.struct("shared", "head")).alias("_best"))
-        .select(F.col("_best.head").alias("grp"), "set_id", F.lit(False).alias("is_left"))
+        .select(F.col("_best.head").alias("grp"), "set_id", F.col("set_id").alias("part"), F.lit(False).alias("is_left"))
     )
-    return best.union(best.select("grp", F.col("grp").alias("set_id"), F.lit(True)).distinct())
+    head = F.col("grp")
+    return best.union(best.select("grp", head.alias("set_id"), head.alias("part"), F.lit(True)).distinct())
 
 
-def _component_groups(listed: DataFrame, classes: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """Components that may hold a link: the larger one on the left, members of all smaller ones on the right.
+def _open_groups(heads: DataFrame, parts: DataFrame) -> DataFrame:
+    """All classes under one head, where they are not one component yet.
 
-    They share as many lists as linked texts do, and their set sizes allow the similarity.
+    Texts that share a list are both under its head, so these groups hold every pair
+    that shares one.  All members are on the left, those outside the group's largest
+    component on the right.
     """
-    ranges = materialize(
-        parts.join(classes.select("set_id", "n_shingles"), "set_id")
-        .groupBy("part")
-        .agg(F.count("*").alias("n"), F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    under = heads.select(F.col("head").alias("grp"), "set_id").union(heads.select("head", F.col("head")).distinct())
+    placed = materialize(under.join(parts, "set_id"))
+    main = (
+        placed.groupBy("grp", "part")
+        .agg(F.count("*").alias("_n"))
+        .groupBy("grp")
+        .agg(F.max(F.struct("_n", "part")).alias("_main"), F.count("*").alias("_parts"))
+        .where("_parts > 1")
+        .select("grp", F.col("_main.part").alias("_main"))
     )
-    met = listed.join(parts, "set_id").select("run", "part").distinct().join(ranges, "part")
-    several = met.groupBy("run").agg(F.count("*").alias("_n")).where("_n > 1").select("run")
-    met = materialize(met.join(several, "run"))
-    side = lambda s: met.select("run", *[F.col(c).alias(f"{c}_{s}") for c in ("part", "n", "low", "high")])
-    fits = (100 * F.col("high_p") >= percent * F.col("low_q")) & (100 * F.col("high_q") >= percent * F.col("low_p"))
-    shared = F.when(F.least("low_p", "low_q") >= 2 * SKETCH, LEAST_SHARED).otherwise(1)
-    pairs = (
-        side("p")
-        .join(side("q"), "run")
-        .where((F.col("part_p") < F.col("part_q")) & fits)
-        .groupBy("part_p", "part_q", "n_p", "n_q", shared.alias("_least"))
-        .agg(F.count("*").alias("_shared"))
-        .where("_shared >= _least")
-    )
-    p_larger = F.col("n_p") >= F.col("n_q")
-    sides = materialize(
-        pairs.select(
-            F.when(p_larger, F.col("part_p")).otherwise(F.col("part_q")).alias("grp"),
-            F.when(p_larger, F.col("part_q")).otherwise(F.col("part_p")).alias("part"),
-        )
-    )
-    right = sides.join(parts, "part").select("grp", "set_id", F.lit(False).alias("is_left"))
-    left = sides.select(F.col("grp").alias("part")).distinct().join(parts, "part")
-    return right.union(left.select(F.col("part").alias("grp"), "set_id", F.lit(True)))
+    still_open = placed.join(main, "grp")
+    right = still_open.where("part != _main").select("grp", "set_id", "part", F.lit(False).alias("is_left"))
+    return still_open.select("grp", "set_id", "part", F.lit(True).alias("is_left")).union(right)
 
 
 def group_near_duplicates(
@@ -309,14 +297,13 @@ def group_near_duplicates(
     )
     runs = classes.select("set_id", F.explode("runs").alias("run"))
     lists = runs.groupBy("run").agg(F.min("set_id").alias("head"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    listed = materialize(runs.join(lists, "run"))
     heads = materialize(
-        listed.where("set_id != head").groupBy("head", "set_id").agg(F.count("*").alias("shared"))
+        runs.join(lists, "run").where("set_id != head").groupBy("head", "set_id").agg(F.count("*").alias("shared"))
     )
     parts = classes.select("set_id", F.col("set_id").alias("part"))
     links = None
     for stage in range(HEAD_ROUNDS + 1):
-        groups = _head_groups(heads, parts) if stage < HEAD_ROUNDS else _component_groups(listed, classes, parts, percent)
+        groups = _head_groups(heads, parts) if stage < HEAD_ROUNDS else _open_groups(heads, parts)
         found = materialize(_links(groups, classes, docs, shingle_words, percent))
         links = found if links is None else links.union(found)
         parts = _parts(classes, links)
