@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 MIN_SHARED_BYTES = 100
 # Dictionary size, the bytes of records it is trained on, and the fewest records for that.
 DICTIONARY_BYTES = 64 << 10
-TRAINING_BYTES = 4 << 20
+TRAINING_BYTES = 2 << 20
 TRAINING_RECORDS = 16
 LEVEL = 6
 # Skippable frames: one number marks a dictionary; the empty one separates records.
@@ -119,7 +119,7 @@ def _frames(records: Iterator[bytes]) -> Iterator[bytes]:
     dictionary = None
     if len(sample) >= TRAINING_RECORDS:
         try:
-            dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, held // 8), sample, level=LEVEL)
+            dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, held // 8), sample, k=256, d=8, level=LEVEL)
         except zstandard.ZstdError:  # the records have too little in common
             dictionary = None
     if dictionary is not None:
