@@ -88,7 +88,7 @@ def measures(text: Column) -> dict[str, Column]:
 
 
 def _normalised_line(line: Column) -> Column:
-    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), WHITE_RUN, " ")), "[0-9]+", "0")
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), WHITE_RUN, " ")), "(?<![^ ])[0-9]+(?![^ ])", "0")
 
 
 def _short_lines(text: Column, line_words: int) -> Column:
