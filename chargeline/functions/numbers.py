@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 FEE_TYPE = "decimal(18,2)"
 MONEY_TYPE = "decimal(20,2)"
 # An optional minus, digits, and an optional fraction of at least one digit.
-FEE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
+FEE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def parse_fee(text: Column) -> Column:

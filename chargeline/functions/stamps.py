@@ -32,7 +32,7 @@ def leading_stamp_millis(text: Column) -> Column:
 
 def exact_stamp_millis(text: Column) -> Column:
     """Epoch milliseconds of a text that is exactly 17 digits forming a real UTC date-time, else NULL."""
-    return F.when(text.rlike("^[0-9]{17}$"), F.unix_millis(stamp_timestamp(text)))
+    return F.when(text.rlike(r"^[0-9]{17}\z"), F.unix_millis(stamp_timestamp(text)))
 
 
 def minute_text_millis(day: Column, hour: Column, minute: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeline.functions.stamps import utc_day_text
-from chargeline.operators.decode import is_recharge
+from chargeline.operators.decode import decode_log, is_recharge
 from chargeline.runtime import materialize
 from chargeline.sources.log import MESSAGE_FIELDS
 
@@ -15,8 +15,8 @@ COMPLETE_FIELD_COUNT = len(MESSAGE_FIELDS)
 
 def _object_keys(log: DataFrame) -> DataFrame:
     """Distinct top-level keys of every message whose value is one JSON object (others dropped)."""
-    keys = F.json_object_keys(F.col("value"))
-    return log.select(F.array_distinct(keys).alias("keys")).where(F.col("keys").isNotNull())
+    objects = decode_log(log, keep=["value"]).where("is_object")
+    return objects.select(F.array_distinct(F.json_object_keys("value")).alias("keys"))
 
 
 def field_count_audit(log: DataFrame, complete: int = COMPLETE_FIELD_COUNT) -> DataFrame:

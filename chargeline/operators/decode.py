@@ -28,10 +28,12 @@ from pyspark.sql import types as T
 
 from chargeline.functions.numbers import FEE_TYPE, parse_fee
 from chargeline.functions.stamps import exact_stamp_millis, leading_stamp_millis
-from chargeline.sources.log import CORRUPT_FIELD, EXTRA_FIELDS, JOB_FIELDS, message_schema
+from chargeline.sources.log import EXTRA_FIELDS, JOB_FIELDS, message_schema
 
 RECHARGE_SERVICE = "reChargeNotifyReq"
 SUCCESS_CODE = "0000"
+# Marks the element put behind each message while parsing.
+END_FIELD = "_end"
 ENVELOPE_KEYS = ("topic", "partition", "offset")
 
 FACT_COLUMNS = (
@@ -67,6 +69,13 @@ FACT_SCHEMA = T.StructType(
 )
 
 
+def _quoted_numbers(value: Column, fields: list[str]) -> Column:
+    """The message with quotes around bare numbers in ``fields``, so that their text is kept as written."""
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    pattern = rf'("(?:{"|".join(fields)})"[ \t\r\n]*:[ \t\r\n]*)({number})(?=[ \t\r\n]*[,}}])'
+    return F.regexp_replace(value, pattern, '$1"$2"')
+
+
 def decode_log(log: DataFrame, extra: Iterable[str] = (), keep: Iterable[str] = ENVELOPE_KEYS) -> DataFrame:
     """Parse each message once and expose the six job fields as text.
 
@@ -81,13 +90,18 @@ def decode_log(log: DataFrame, extra: Iterable[str] = (), keep: Iterable[str] =
     for wire, name in EXTRA_FIELDS.items():
         if name in extra:
             wire_to_col[wire] = name
+    # Read as the first of two array elements: text after the object, or a second
+    # object, then breaks the array or shifts the marker that must come second.
     parsed = F.from_json(
-        F.col("value"),
-        message_schema(list(wire_to_col)),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
+        F.concat(F.lit("["), _quoted_numbers(F.col("value"), list(wire_to_col)), F.lit(f',{{"{END_FIELD}":"1"}}]')),
+        T.ArrayType(message_schema([*wire_to_col, END_FIELD])),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    exploded = log.select(*keep, F.explode(F.array(parsed)).alias("_pair")).select(
+        *keep, "_pair", F.get("_pair", F.lit(0)).alias("_msg")
     )
-    exploded = log.select(*keep, F.explode(F.array(parsed)).alias("_msg"))
-    is_object = F.col("_msg").isNotNull() & F.col(f"_msg.{CORRUPT_FIELD}").isNull()
+    end = F.get("_pair", F.lit(1))[END_FIELD]
+    is_object = F.coalesce((F.size("_pair") == 2) & F.col("_msg").isNotNull() & (end == "1"), F.lit(False))
     fields = [
         F.when(F.col("_is_object"), F.col(f"_msg.{wire}")).alias(name) for wire, name in wire_to_col.items()
     ]

@@ -91,14 +91,14 @@ def kafka_log_stream(
 
     ``starting_offsets`` takes ``"latest"``, ``"earliest"`` or the Kafka source's
     JSON form; :func:`chargeline.sources.offsets.starting_offsets_json` builds the
-    latter from saved positions.  Needs the Spark Kafka connector on the classpath.
+    latter from saved positions.  The stream fails when unread messages were
+    deleted; ``options`` may set ``failOnDataLoss`` to go on without them.  Needs the Spark Kafka connector on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

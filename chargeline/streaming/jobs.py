@@ -18,7 +18,7 @@ from chargeline.sources.log import DEFAULT_TOPICS
 from chargeline.sources.provinces import province_dim
 from chargeline.sources.tables import TableFolder
 from chargeline.streaming.monitor import REJECTS, TopupMonitor
-from chargeline.streaming.replay import LogReplay
+from chargeline.streaming.replay import ROWS_PER_FILE, LogReplay
 from chargeline.streaming.tables import BatchTable, run_to_end, state_partitions
 
 # Replay slices: a few batches for jobs that only need batch-independence,
@@ -26,6 +26,7 @@ from chargeline.streaming.tables import BatchTable, run_to_end, state_partitions
 # stop-and-resume run is applied before staging, so it never falls inside a batch.
 COARSE_SLICE_MS = 4 * MILLIS_PER_DAY
 ARRIVAL_SLICE_MS = 2 * MILLIS_PER_DAY
+WATERMARK_SLICE_MS = MILLIS_PER_DAY // 2
 # The project's intake cap: 100 messages per second per partition over 3-second batches.
 MESSAGES_PER_PARTITION_PER_BATCH = 300
 RESUME_AT = "2025-11-16T00:00:00Z"
@@ -34,10 +35,10 @@ PUBLISHED_COUNTERS = T.StructType(
 )
 
 
-def _replay(spark: SparkSession, folder: str, purpose: str, cap=None, slice_ms=None, log=None):
+def _replay(spark: SparkSession, folder: str, purpose: str, cap=None, slice_ms=None, log=None, rows_per_file=ROWS_PER_FILE):
     work = run_folder(spark, purpose)
     replay = LogReplay(spark, f"{work}/input")
-    replay.append(log if log is not None else TableFolder(spark, folder).topup_log(), per_partition_cap=cap, slice_ms=slice_ms)
+    replay.append(log if log is not None else TableFolder(spark, folder).topup_log(), per_partition_cap=cap, slice_ms=slice_ms, rows_per_file=rows_per_file)
     return work, replay
 
 
@@ -89,9 +90,15 @@ def stream_watermark_minutes(spark: SparkSession, folder: str, lateness: str = "
     """Per-minute order counts with a lateness limit on request time: windows close once the
     watermark passes them, and facts arriving after that are dropped.
 
-    Replayed in arrival order; returns the closed minutes (``minute_ms``, text parts, ``order_count``).
+    Replayed in arrival order, one half day per micro-batch; returns the closed minutes
+    (``minute_ms``, text parts, ``order_count``).  The limit takes effect between batches,
+    so a fact is dropped when it arrives in a later half day than its minute closed.
     """
-    work, replay = _replay(spark, folder, "stream-watermark-minutes", slice_ms=ARRIVAL_SLICE_MS)
+    # One file per slice: were a slice read over several batches, its first file would move
+    # the watermark to the slice's end and the others' on-time rows would count as late.
+    work, replay = _replay(
+        spark, folder, "stream-watermark-minutes", slice_ms=WATERMARK_SLICE_MS, rows_per_file=None
+    )
     facts = dec.facts_from_log(replay.stream()).withColumn("request_ts", F.timestamp_millis("request_ms"))
     windows = (
         facts.withWatermark("request_ts", lateness)

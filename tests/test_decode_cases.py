@@ -125,3 +125,32 @@ def test_an_empty_code_never_finds_a_region(spark):
     values = [message(province=p, stamp="20170414010000000", notify="20170414010001000") for p in ("", "200", " 100")]
     looked_up = province_lookup(dec.facts_from_log(frame(spark, values)), province_dim(lines)).collect()
     assert sorted((r.province_code, r.province) for r in looked_up) == [("", None), (" 100", None), ("200", "南川")]
+
+
+FACT_TEXT = message(fee="100", stamp="20170414010000000", notify="20170414010001000")
+
+
+@pytest.mark.parametrize(
+    "value,reason",
+    [
+        (FACT_TEXT + "xyz", "malformed_json"),
+        (FACT_TEXT + FACT_TEXT, "malformed_json"),
+        (FACT_TEXT + "," + FACT_TEXT, "malformed_json"),
+        (FACT_TEXT.replace('"', "'"), "malformed_json"),
+        (FACT_TEXT.replace('"100"', "NaN"), "malformed_json"),
+        (FACT_TEXT.replace('"100"', "01"), "malformed_json"),
+        (FACT_TEXT.replace('"100"', "1E2"), "bad_fee"),
+        (FACT_TEXT.replace('"100"', '"100\\n"'), "bad_fee"),
+        (FACT_TEXT.replace('"20170414010001000"', '"20170414010001000\\n"'), "bad_notify_time"),
+        (" " + FACT_TEXT + "\n", None),
+    ],
+)
+def test_only_one_whole_object_with_exact_fields_is_a_fact(spark, value, reason):
+    # Deliberately broken variants of a made-up message.
+    row = dec.classify(dec.decode_log(frame(spark, [value]))).collect()[0]
+    assert row.reject_reason == reason
+
+
+def test_bare_numbers_keep_their_text(spark):
+    row = dec.decode_log(frame(spark, [FACT_TEXT.replace('"100"', "10.50")])).collect()[0]
+    assert row.charge_fee == "10.50"

@@ -63,6 +63,15 @@ def test_watermark_only_drops_rows(spark):
         assert r.order_count <= full[(r.day, r.hour, r.minute)]
 
 
+def test_watermark_batches_are_whole_slices(spark):
+    from chargeline.streaming.replay import assign_slice_batches
+
+    log = TableFolder(spark, folder("sf0.001")).topup_log()
+    files = lambda rows: assign_slice_batches(log, 86_400_000, rows).groupBy("replay_batch").agg({"_file": "max"}).collect()
+    assert max(r[1] for r in files(5)) > 0
+    assert max(r[1] for r in files(None)) == 0
+
+
 def test_console_trace_runs_on_a_replayed_stream(spark):
     from chargeline.streaming.trace import trace_to_console
 
