@@ -331,7 +331,10 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.col("doc_id").isNull().alias("_last"), "doc_id", "text_key"))
     stay = groups.where("part IS NOT NULL").groupBy("part").agg(first.alias("_first")).select("_first.*").drop("_last")
     stay = stay.union(groups.where("part IS NULL").select("doc_id", "text_key").distinct())
+    key = "text_key"
+    while key in docs.columns:  # a column of the caller's stays as it is
+        key = f"_{key}"
     stay = broadcast_if_small(materialize(stay).withColumnRenamed("doc_id", "_stay_id"))
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    found = keyed.join(stay, (keyed["text_key"] == stay["text_key"]) & keyed["doc_id"].eqNullSafe(stay["_stay_id"]), "left_semi")
-    return found.dropDuplicates(["doc_id", "text_key"]).select(docs.columns)
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    found = keyed.join(stay, (keyed[key] == stay["text_key"]) & keyed["doc_id"].eqNullSafe(stay["_stay_id"]), "left_semi")
+    return found.dropDuplicates(["doc_id", key]).select(docs.columns)
