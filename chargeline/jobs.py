@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargeline.operators import decode as dec
 from chargeline.operators import audits, dedup, graph, latency, metrics, models, offsets, phones, provinces, sketches, trends
-from chargeline.runtime import materialize
+from chargeline.runtime import write_table
 from chargeline.sinks import counters
 from chargeline.sinks.offsets import saved_offsets_merge as _merge_offsets
 from chargeline.sources import offsets as saved
@@ -54,8 +54,9 @@ def filter_service(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that cannot become facts, with the first reason that applies."""
-    return dec.rejected_records(_classified(spark, folder, keep=("topic", "partition", "offset", "value")))
+    """Write the messages that cannot become facts, with the first reason that applies, to a quarantine table."""
+    rejects = dec.rejected_records(_classified(spark, folder, keep=("topic", "partition", "offset", "value")))
+    return write_table(rejects, "quarantine")
 
 
 def recharge_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,8 +172,7 @@ def fee_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def minute_daily_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Whether minute counts add up to daily orders."""
-    facts = materialize(_facts(spark, folder).select("day", "hour", "minute", "success", "fee", "latency_ms"))
-    return metrics.minute_daily_consistency(metrics.daily_totals(facts), metrics.minute_orders(facts))
+    return metrics.minute_daily_consistency(_facts(spark, folder))
 
 
 def peak_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,13 +209,13 @@ def cumulative_money(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_counter_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily totals as counter-store rows."""
-    return counters.daily_counter_rows(daily_totals(spark, folder))
+    """Write the daily totals to a counter table, as absolute values."""
+    return write_table(counters.daily_counter_rows(daily_totals(spark, folder)), "daily-counters")
 
 
 def minute_counter_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Minute counts as counter-store rows."""
-    return counters.minute_counter_rows(minute_orders(spark, folder))
+    """Write the minute counts to a counter table, as absolute values."""
+    return write_table(counters.minute_counter_rows(minute_orders(spark, folder)), "minute-counters")
 
 
 def counter_dump_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,13 +41,12 @@ def duplicate_notifications(facts: DataFrame) -> DataFrame:
     )
 
 
-def first_copies(facts: DataFrame) -> DataFrame:
-    """One fact per request id: the copy with the least (timestamp, topic, partition, offset).
+def first_copies(facts: DataFrame, columns: list[str]) -> DataFrame:
+    """``request_id`` and ``columns`` of one fact per request id: the copy with the least (timestamp, topic, partition, offset).
 
     ``min_by`` is an ordinary mergeable aggregate, so a request re-sent many
     times is reduced map-side before the shuffle.
     """
-    columns = [c for c in facts.columns if c != "request_id"]
     order = F.struct(*ARRIVAL_ORDER)
     kept = facts.groupBy("request_id").agg(F.min_by(F.struct(*columns), order).alias("_kept"))
     return kept.select("request_id", *[F.col(f"_kept.{c}").alias(c) for c in columns])
@@ -55,4 +54,4 @@ def first_copies(facts: DataFrame) -> DataFrame:
 
 def dedup_daily_totals(facts: DataFrame) -> DataFrame:
     """Daily totals over first copies only, so re-sent notifications are counted once."""
-    return daily_totals(first_copies(facts))
+    return daily_totals(first_copies(facts, ["day", "success", "fee", "latency_ms"]))

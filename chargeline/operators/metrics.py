@@ -29,6 +29,26 @@ def minute_orders(facts: DataFrame) -> DataFrame:
     return facts.groupBy("day", "hour", "minute").agg(F.count("*").alias("order_count"))
 
 
+def minute_sums(facts: DataFrame) -> DataFrame:
+    """Orders, successes, exact money and processing time per request minute, from which days can be summed."""
+    return facts.groupBy("day", "hour", "minute").agg(
+        F.count("*").alias("order_count"),
+        F.sum("success").alias("success"),
+        F.sum("fee").alias("fee"),
+        F.sum("latency_ms").alias("latency_ms"),
+    )
+
+
+def daily_totals_of_minutes(minutes: DataFrame) -> DataFrame:
+    """The daily totals, summed from ``minute_sums``."""
+    return minutes.groupBy("day").agg(
+        F.sum("order_count").alias("total"),
+        F.sum("success").cast("bigint").alias("success"),
+        whole_money(F.sum("fee")).alias("money"),
+        F.sum("latency_ms").cast("bigint").alias("time_ms"),
+    )
+
+
 def hourly_orders(facts: DataFrame) -> DataFrame:
     """Orders, successes and exact money per request hour."""
     return facts.groupBy("day", "hour").agg(
@@ -84,19 +104,21 @@ def fee_distribution(facts: DataFrame) -> DataFrame:
     )
 
 
-def minute_daily_consistency(daily: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Per day of the daily totals: whether the minute counts add up to the day's orders."""
-    per_day = minutes.groupBy("day").agg(
-        F.sum("order_count").cast("bigint").alias("minute_sum"), F.count("*").alias("minutes")
+def minute_daily_consistency(facts: DataFrame) -> DataFrame:
+    """Per request day: whether the minute counts add up to the day's orders.
+
+    Grouping sets count days and minutes separately in one pass over the facts.
+    """
+    counts = facts.groupingSets([["day"], ["day", "hour", "minute"]], "day", "hour", "minute").agg(
+        F.count("*").alias("_n"), (F.grouping("minute") == 1).alias("_whole_day")
     )
-    joined = daily.select("day", F.col("total").alias("daily_total")).join(per_day, "day", "left")
-    return joined.select(
-        "day",
-        "daily_total",
-        F.coalesce("minute_sum", F.lit(0).cast("bigint")).alias("minute_sum"),
-        F.coalesce("minutes", F.lit(0).cast("bigint")).alias("minutes"),
-        (F.col("daily_total") == F.coalesce("minute_sum", F.lit(0))).alias("consistent"),
+    per_minute = F.when(~F.col("_whole_day"), F.col("_n"))
+    sums = counts.groupBy("day").agg(
+        F.max(F.when(F.col("_whole_day"), F.col("_n"))).alias("daily_total"),
+        F.sum(per_minute).alias("minute_sum"),
+        F.count(per_minute).alias("minutes"),
     )
+    return sums.withColumn("consistent", F.col("daily_total") == F.col("minute_sum"))
 
 
 def result_code_mix(facts: DataFrame) -> DataFrame:

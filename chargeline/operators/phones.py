@@ -97,14 +97,15 @@ def retry_after_failure(facts: DataFrame, window_ms: int = RETRY_WINDOW_MS) -> D
     successes = phoned.where(F.col("success") == 1).groupBy("phone", "_bucket").agg(
         F.max("request_ms").alias("_last_ok"), F.min("request_ms").alias("_first_ok")
     )
-    failures = phoned.where(F.col("success") == 0).select("day", "phone", "_bucket", "request_ms")
+    # One counted row per time, so that a burst of one phone stays small in the joins.
+    failures = phoned.where(F.col("success") == 0).groupBy("day", "phone", "_bucket", "request_ms").agg(F.count("*").alias("_n"))
     same = successes.select("phone", "_bucket", "_last_ok")
     following = successes.select("phone", (F.col("_bucket") - 1).alias("_bucket"), "_first_ok")
     judged = failures.join(same, ["phone", "_bucket"], "left").join(following, ["phone", "_bucket"], "left")
     retried = (F.col("_last_ok") > F.col("request_ms")) | (F.col("_first_ok") <= F.col("request_ms") + window_ms)
     return (
         judged.groupBy("day")
-        .agg(F.count("*").alias("failures"), F.count(F.when(retried, True)).alias("retried"))
+        .agg(F.sum("_n").alias("failures"), F.sum(F.when(retried, F.col("_n")).otherwise(0)).alias("retried"))
         .select("day", "failures", "retried", (F.col("retried") / F.col("failures")).alias("retry_share"))
     )
 

@@ -43,6 +43,8 @@ def run_backfill(log: DataFrame, regions: DataFrame, folder: str, load_id: str =
     spark: SparkSession = log.sparkSession
     root = folder.rstrip("/")
     classified = dec.classify(dec.decode_log(log, keep=("topic", "partition", "offset", "value")))
+    # Only the quarantine needs the message text.
+    classified = classified.withColumn("value", F.when(F.col("kind") == "reject", F.col("value")))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         facts = dec.recharge_facts(classified)

@@ -24,7 +24,7 @@ def counter_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The day-partitioned fact table after loading the whole log twice."""
+    """The day-partitioned fact table after loading the whole log."""
     return loads.fact_table_upsert(TableFolder(spark, folder).topup_log(), run_folder(spark, "fact-table"))
 
 

@@ -68,6 +68,13 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     return df
 
 
+def write_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as a Parquet table in a new work folder and return the table as read back."""
+    path = f"{run_folder(rows.sparkSession, purpose)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeline.operators.decode import FACT_COLUMNS, FACT_SCHEMA
-from chargeline.runtime import broadcast_if_small, run_folder
+from chargeline.runtime import broadcast_if_small, materialize, run_folder
 
 FACT_KEY = ["topic", "partition", "offset"]
 
@@ -48,19 +48,19 @@ class FactTable:
 
     def upsert(self, facts: DataFrame) -> None:
         """Merge facts into the table by log position, rewriting only the days they touch."""
-        incoming = facts.select(*FACT_COLUMNS).dropDuplicates(FACT_KEY)
+        # Written once: the days, the merge and the write all read this copy, not the log again.
+        incoming = materialize(facts.select(*FACT_COLUMNS).dropDuplicates(FACT_KEY))
         if self.exists():
             days = broadcast_if_small(incoming.select("day").distinct())
             existing = self.read().join(days, "day", "left_semi")
             kept = existing.join(incoming.select(*FACT_KEY), FACT_KEY, "left_anti")
-            merged = kept.unionByName(incoming)
+            staging = f"{run_folder(self.spark, 'fact-merge')}/rows"
+            kept.unionByName(incoming).write.parquet(staging)
+            merged = self.spark.read.parquet(staging)
         else:
             merged = incoming
-        staging = run_folder(self.spark, "fact-merge")
-        merged.write.mode("overwrite").parquet(staging)
         (
-            self.spark.read.parquet(staging)
-            .hint("rebalance", "day")
+            merged.hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

@@ -165,9 +165,10 @@ def _monitor(spark: SparkSession, folder: str, work: str, publish=None) -> Topup
 
 def topup_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The monitoring job over the whole log, at most 300 messages per partition per micro-batch;
-    returns the final daily totals its counters hold."""
+    publishes the counters each batch changed and returns the final daily totals."""
     work, replay = _replay(spark, folder, "topup-monitor", cap=MESSAGES_PER_PARTITION_PER_BATCH)
-    monitor = _monitor(spark, folder, work)
+    published = BatchTable(spark, f"{work}/published", PUBLISHED_COUNTERS)
+    monitor = _monitor(spark, folder, work, publish=published.write)
     monitor.run(replay.stream(), f"{work}/checkpoint")
     return monitor.daily_totals()
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from chargeline.operators import decode as dec
 from chargeline.plans import loads
 from chargeline.runtime import run_folder
+from chargeline.sinks.counters import COUNTER_SCHEMA, LakeCounterStore
 from chargeline.sinks.facts import FactTable
+from chargeline.sinks.outcomes import LakeOutcomeTable
 from chargeline.sources.tables import TableFolder
 from tests.conftest import folder
 
@@ -34,6 +36,21 @@ def test_counter_store_with_an_empty_log_is_the_dump(spark):
     assert sorted(merged.collect()) == sorted(tables.counter_dump().collect())
 
 
+def test_applying_a_load_again_changes_nothing(spark):
+    counts = spark.createDataFrame([("A-20250101", "total", 5)], "key string, field string, value bigint")
+    store = LakeCounterStore(spark, run_folder(spark, "counters-again"))
+    store.initialise(spark.createDataFrame([("A-20250101", "total", "7"), ("other", "x", "text")], COUNTER_SCHEMA))
+    for _ in range(2):
+        store.apply("run", counts)
+        assert sorted(map(tuple, store.write_back().collect())) == [("A-20250101", "total", "12"), ("other", "x", "text")]
+
+    outcomes = LakeOutcomeTable(spark, f"{run_folder(spark, 'outcomes-again')}/table")
+    rows = spark.createDataFrame([("north", "1.0"), ("north", "1.0"), ("south", "0.0")], "province string, failed string")
+    for _ in range(2):
+        outcomes.append(rows, "load")
+        assert sorted(map(tuple, outcomes.grouped().collect())) == [("north", "1.0", 2), ("south", "0.0", 1)]
+
+
 def test_every_log_row_is_a_fact_a_reject_or_another_service(spark):
     from chargeline.plans import jobs as plan_jobs
 
