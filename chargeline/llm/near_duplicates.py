@@ -95,7 +95,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
     first = np.searchsorted(start, offsets)  # the first word of every text, and one past the last
     rolled = word.copy()
-    for k in range(1, size):
+    for k in range(1, min(size, len(word))):
         rolled[: len(word) - k] = _mixed(rolled[: len(word) - k] * _ODD + word[k:])
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):

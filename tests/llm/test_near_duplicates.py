@@ -86,5 +86,12 @@ def test_repeated_and_null_ids(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted([(1, text), (2, "other text of five words"), (None, None), (3, "")], key=repr)
 
 
+def test_columns_of_the_caller_stay_as_they_are(spark):
+    docs = documents(spark, [(1, "one text"), (2, "one text")]).selectExpr("*", "'mine' AS text_key", "'too' AS part")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert [(r.doc_id, r.text_key, r.part) for r in kept.collect()] == [(1, "mine", "too")]
+
+
 def test_empty_table(spark):
     assert near_duplicates.drop_near_duplicates(documents(spark, [])).count() == 0
