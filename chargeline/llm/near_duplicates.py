@@ -11,14 +11,18 @@ that two texts share no list is one in a million, and less above.
 Groups of copies never become all their pairs:
 
 * texts with the same set are one class, found by grouping, and take part once;
+* every list has a head, the class whose own lists are the longest in all: of many edited
+  copies the one nearest to their common origin, and so more like each than they are like
+  one another;
 * each class is first compared with one other, the head that most of its lists name,
-  then once more with the best head outside its component: this joins a group of near
+  then once more with the next best head outside its component: this joins a group of near
   copies to one component in a number of comparisons linear in its size;
 * where the texts under one head still form several components, all outside the largest
   one are compared with all texts under that head, so no link between components is missed.
 
 Comparisons are made in blocks: a task gets up to ``BLOCK`` sets of either side of a
-group, so the largest group spreads over many tasks.
+group, so the largest group spreads over many tasks.  A block yields only links that join
+components, fewer than it has sets.
 
 Edge cases: a NULL or blank text has an empty set and is linked with nothing, so it
 stands alone.  A text with fewer words than a shingle is one shingle.  Rows repeating
@@ -51,6 +55,8 @@ ESTIMATE_MARGIN = 0.3
 # Times each class is compared with the head that suits it best, before whole components are compared.
 HEAD_ROUNDS = 2
 BLOCK = 1024
+# Shingles of left sets that are searched at once (a larger set comes alone).
+SEARCHED = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -146,31 +152,99 @@ def with_sets(docs: DataFrame, size: int) -> DataFrame:
     return add_arrow_columns(docs, "text", fields, prepare)
 
 
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether two sorted sets reach the similarity: by size, then by their sketches, then exactly."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    if min(len(a), len(b)) > 2 * SKETCH:
-        both = np.sort(np.concatenate([a[:SKETCH], b[:SKETCH]]))
-        repeated = both[1:] == both[:-1]
-        # Of the union's SKETCH least values, how many lie in both sketches.
-        union = np.flatnonzero(np.concatenate([[True], ~repeated]))[:SKETCH]
-        if np.count_nonzero(repeated[: union[-1] + 1]) < (percent / 100 - ESTIMATE_MARGIN) * SKETCH:
-            return False
-    merged = np.concatenate([a, b])
-    merged.sort(kind="stable")
-    common = np.count_nonzero(merged[1:] == merged[:-1])
-    return 100 * common >= percent * (len(merged) - common)
+class _Postings:
+    """The values of several sorted sets, each with the sets that hold it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        values = np.concatenate(sets)
+        order = np.argsort(values, kind="stable")
+        self.n = len(sets)
+        self.values = values[order]
+        self.owners = np.repeat(np.arange(self.n), [len(s) for s in sets])[order]
+
+    def common(self, members: np.ndarray) -> np.ndarray:
+        """How many of ``members`` each set holds."""
+        first = np.searchsorted(self.values, members, "left")
+        held = np.searchsorted(self.values, members, "right") - first
+        ends = np.cumsum(held)
+        at = np.arange(ends[-1]) + np.repeat(first - ends + held, held)
+        return np.bincount(self.owners[at], minlength=self.n)
+
+
+class _Sets:
+    """Sorted sets that others are compared with: by size, then by sketches, then exactly."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.sketches = np.full((len(sets), SKETCH), np.iinfo(np.uint64).max)
+        for row, members in zip(self.sketches, sets):
+            row[: len(members)] = members[:SKETCH]
+        self.in_sketches = _Postings([s[:SKETCH] for s in sets])
+        self.in_sets = _Postings(sets)
+
+    def _estimates(self, members: np.ndarray) -> np.ndarray:
+        """Estimated similarity to each set: the common share of the union of both sketches, as far as both reach."""
+        sketch = members[:SKETCH]
+        common = self.in_sketches.common(sketch)
+        mine = np.searchsorted(sketch, self.sketches[:, -1], "right")
+        theirs = np.count_nonzero(self.sketches <= sketch[-1], axis=1)
+        return common / (mine + theirs - common)
+
+    def similar(self, members: np.ndarray, percent: int) -> np.ndarray:
+        """The places of the sets that reach the similarity to ``members``."""
+        n = len(members)
+        possible = 100 * np.minimum(self.sizes, n) >= percent * np.maximum(self.sizes, n)
+        if n > 2 * SKETCH and possible.any():
+            small = self.sizes <= 2 * SKETCH
+            possible &= small | (self._estimates(members) >= percent / 100 - ESTIMATE_MARGIN)
+        if not possible.any():
+            return np.zeros(0, dtype=np.int64)
+        common = self.in_sets.common(members)
+        return np.flatnonzero(possible & (100 * common >= percent * (self.sizes + n - common)))
+
+
+class _Block:
+    """The left sets of one block, and which components its links have joined so far."""
+
+    def __init__(self):
+        self.ids, self.parts, self.waiting, self.searched, self.joined = [], [], [], [], {}
+
+    def add(self, set_id: int, part: int, members: np.ndarray) -> None:
+        if self.waiting and sum(map(len, self.waiting)) + len(members) > SEARCHED:
+            self._close()
+        self.ids.append(set_id)
+        self.parts.append(part)
+        self.waiting.append(members)
+
+    def _close(self) -> None:
+        if self.waiting:
+            self.searched.append((len(self.ids) - len(self.waiting), _Sets(self.waiting)))
+            self.waiting = []
+
+    def links(self, part: int, members: np.ndarray, percent: int) -> list[int]:
+        """Left sets similar to ``members``, one of each component that is not yet joined to ``part``."""
+        self._close()
+        self.parts = np.asarray(self.parts)
+        while part in self.joined:
+            part = self.joined[part]
+        found = []
+        for start, sets in self.searched:
+            at = start + sets.similar(members, percent)
+            while len(at := at[self.parts[at] != part]):
+                other = int(self.parts[at[0]])
+                found.append(self.ids[at[0]])
+                self.joined[other] = part
+                self.parts[self.parts == other] = part
+        return found
 
 
 def _links(groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``u, v`` between the two sides of every group, enough to join what is joined.
 
     ``groups`` has ``grp, set_id, part, is_left``.  Every right member is compared with the
-    left ones of a block that are in other parts, once per part that it joins.  Sets are built again from the texts, only
-    for the classes named in ``groups``.
+    left ones, and linked with one of each part not yet joined to its own.  Sets are built
+    again from the texts, only for the classes named in ``groups``.
     """
-    groups = materialize(groups)
     blocks = lambda side: F.ceil(F.sum(side.cast("int")) / BLOCK)
     counts = groups.groupBy("grp").agg(
         blocks(F.col("is_left")).alias("_left"), blocks(~F.col("is_left")).alias("_right")
@@ -203,23 +277,19 @@ def _links(groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, pe
                 yield pa.RecordBatch.from_arrays([_set_ids(sets), _long_lists(sets)], names=["set_id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, left = None, {}
+        cell, left = None, _Block()
         for batch in batches:
             found = []
             offsets, values = batch.column("shingles").offsets.to_numpy(), batch.column("shingles").values.to_numpy()
             rows = zip(*(batch.column(c).to_pylist() for c in ("cell", "is_left", "set_id", "part")), offsets[:-1], offsets[1:])
             for at, is_left, set_id, part, start, end in rows:
                 if at != cell:
-                    cell, left = at, {}
+                    cell, left = at, _Block()
                 members = values[start:end].view(np.uint64)
                 if is_left:
-                    left[set_id] = (part, members.copy())
-                else:
-                    joined = {part}
-                    for other, (other_part, other_members) in left.items():
-                        if other_part not in joined and _similar(other_members, members, percent):
-                            joined.add(other_part)
-                            found.append((other, set_id))
+                    left.add(set_id, part, members.copy())
+                elif left.ids:
+                    found += [(other, set_id) for other in left.links(part, members, percent)]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["u", "v"])
 
     return (
@@ -296,14 +366,22 @@ def group_near_duplicates(
         .select("set_id", "n_shingles", F.col("_first.doc_id").alias("first_id"), F.col("_first.text_key").alias("text_key"), "runs")
     )
     runs = classes.select("set_id", F.explode("runs").alias("run"))
-    lists = runs.groupBy("run").agg(F.min("set_id").alias("head"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    lengths = runs.groupBy("run").agg(F.count("*").alias("_n")).where("_n > 1")
+    listed = materialize(runs.join(lengths, "run"))
+    reach = listed.groupBy("set_id").agg(F.sum("_n").alias("_reach"))
+    lists = (
+        listed.join(reach, "set_id").groupBy("run").agg(F.max(F.struct("_reach", "set_id")).alias("_head"))
+        .select("run", F.col("_head.set_id").alias("head"))
+    )
     heads = materialize(
-        runs.join(lists, "run").where("set_id != head").groupBy("head", "set_id").agg(F.count("*").alias("shared"))
+        listed.join(lists, "run").where("set_id != head").groupBy("head", "set_id").agg(F.count("*").alias("shared"))
     )
     parts = classes.select("set_id", F.col("set_id").alias("part"))
-    links = None
+    links, untried = None, heads
     for stage in range(HEAD_ROUNDS + 1):
-        groups = _head_groups(heads, parts) if stage < HEAD_ROUNDS else _open_groups(heads, parts)
+        groups = materialize(_head_groups(untried, parts) if stage < HEAD_ROUNDS else _open_groups(heads, parts))
+        tried = groups.where(~F.col("is_left")).select(F.col("grp").alias("head"), "set_id")
+        untried = untried.join(tried, ["head", "set_id"], "left_anti")
         found = materialize(_links(groups, classes, docs, shingle_words, percent))
         links = found if links is None else links.union(found)
         parts = _parts(classes, links)
