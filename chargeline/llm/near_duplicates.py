@@ -14,9 +14,8 @@ Groups of copies never become all their pairs:
 * every list has a head, the class whose own lists are the longest in all: of many edited
   copies the one nearest to their common origin, and so more like each than they are like
   one another;
-* each class is first compared with one other, the head that most of its lists name,
-  then once more with the next best head outside its component: this joins a group of near
-  copies to one component in a number of comparisons linear in its size;
+* each class is first compared with the ``HEADS`` heads that most of its lists name: this
+  joins a group of near copies to few components in a number of comparisons linear in its size;
 * where the texts under one head still form several components, all outside the largest
   one are compared with all texts under that head, so no link between components is missed.
 
@@ -52,8 +51,8 @@ SKETCH = 64
 RUN = 3
 # Sets whose sketches agree on less of their union's sketch than the wanted similarity less this are not compared.
 ESTIMATE_MARGIN = 0.3
-# Times each class is compared with the head that suits it best, before whole components are compared.
-HEAD_ROUNDS = 2
+# Heads that each class is compared with before whole groups are.
+HEADS = 2
 BLOCK = 1024
 # Shingles of left sets that are searched at once (a larger set comes alone).
 SEARCHED = 1 << 20
@@ -303,23 +302,21 @@ def _links(groups: DataFrame, classes: DataFrame, docs: DataFrame, size: int, pe
 
 
 def _parts(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``set_id, part``: the component of every class under the links found so far."""
+    """``set_id, part``: the component of every class under ``links``."""
     found = connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("_part"))
     return materialize(
         classes.select("set_id").join(found, "set_id", "left").select("set_id", F.coalesce("_part", "set_id").alias("part"))
     )
 
 
-def _head_groups(heads: DataFrame, parts: DataFrame) -> DataFrame:
-    """Each class with the head outside its component that it shares most lists with."""
-    of = lambda name: parts.select(F.col("set_id").alias(name), F.col("part").alias(f"part_{name}"))
+def _head_groups(heads: DataFrame) -> DataFrame:
+    """Each class with the ``HEADS`` heads that it shares most lists with (it has no more heads than lists)."""
+    ranked = F.sort_array(F.collect_list(F.struct("shared", "head")), asc=False)
     best = (
-        heads.join(of("head"), "head")
-        .join(of("set_id"), "set_id")
-        .where("part_head != part_set_id")
-        .groupBy("set_id")
-        .agg(F.max(F.struct("shared", "head")).alias("_best"))
-        .select(F.col("_best.head").alias("grp"), "set_id", F.col("set_id").alias("part"), F.lit(False).alias("is_left"))
+        heads.groupBy("set_id")
+        .agg(F.slice(ranked, 1, HEADS).alias("_best"))
+        .select("set_id", F.explode("_best.head").alias("grp"))
+        .select("grp", "set_id", F.col("set_id").alias("part"), F.lit(False).alias("is_left"))
     )
     head = F.col("grp")
     return best.union(best.select("grp", head.alias("set_id"), head.alias("part"), F.lit(True)).distinct())
@@ -376,15 +373,10 @@ def group_near_duplicates(
     heads = materialize(
         listed.join(lists, "run").where("set_id != head").groupBy("head", "set_id").agg(F.count("*").alias("shared"))
     )
-    parts = classes.select("set_id", F.col("set_id").alias("part"))
-    links, untried = None, heads
-    for stage in range(HEAD_ROUNDS + 1):
-        groups = materialize(_head_groups(untried, parts) if stage < HEAD_ROUNDS else _open_groups(heads, parts))
-        tried = groups.where(~F.col("is_left")).select(F.col("grp").alias("head"), "set_id")
-        untried = untried.join(tried, ["head", "set_id"], "left_anti")
-        found = materialize(_links(groups, classes, docs, shingle_words, percent))
-        links = found if links is None else links.union(found)
-        parts = _parts(classes, links)
+    compared = lambda groups: materialize(_links(materialize(groups), classes, docs, shingle_words, percent))
+    parts = _parts(classes, compared(_head_groups(heads)))
+    joined = parts.where("set_id != part").select(F.col("set_id").alias("u"), F.col("part").alias("v"))
+    parts = _parts(classes, joined.union(compared(_open_groups(heads, parts))))
 
     class_part = classes.select("set_id", "first_id").join(parts, "set_id")
     least = class_part.groupBy("part").agg(F.min("first_id").alias("component_id"))
