@@ -2,10 +2,13 @@
 
 Site furniture (menus, notices, slogans) shows up as short lines that recur across
 the documents of one host.  Lines are normalised (lower case, single spaces, numbers
-alike) and hashed; a line held by more than ``max_documents`` distinct documents of
-its host is furniture and is removed.  Copies of one text count as one document, so
-a much-copied page does not turn its own lines into furniture, and lines longer than
-``line_words`` words are passages, which deduplication deals with, not these rules.
+alike) and hashed; a line is furniture and is removed when more than the share
+``max_share`` of its host's distinct documents hold it, and more than ``max_documents``
+of them, so that a few documents of a small host do not decide.  With a share, ordinary
+sentences that recur by chance stay however many documents a host has.  Copies of one
+text count as one document, so a much-copied page does not turn its own lines into
+furniture, and lines longer than ``line_words`` words are passages, which deduplication
+deals with, not these rules.
 A document that loses more than ``max_removed`` of its words is depleted and rejected.
 
 Everything is built-in expressions.  Lines travel as hashes and word counts, copies
@@ -110,7 +113,7 @@ def _host(host: str) -> Column:
     return F.coalesce(F.col(host), F.lit(""))
 
 
-def furniture(docs: DataFrame, host: str, max_documents: int, line_words: int) -> DataFrame:
+def furniture(docs: DataFrame, host: str, max_share: float, max_documents: int, line_words: int) -> DataFrame:
     """Per host and distinct text, the furniture lines it holds: ``_host, _text_key, _removed, _removed_words``.
 
     Only texts with such lines appear.  ``_removed`` lists line hashes and is as long
@@ -128,7 +131,22 @@ def furniture(docs: DataFrame, host: str, max_documents: int, line_words: int) -
         .groupBy("_host", "_text_key", F.col("_l.line").alias("_line"))
         .agg(F.sum("_l.n").alias("_n"))
     )
-    shared = lines.groupBy("_host", "_line").agg(F.count("*").alias("_documents")).where(F.col("_documents") > max_documents)
+    # Below this many documents the share asks for no more than ``max_documents`` does, so only larger hosts are looked up.
+    sizes = (
+        docs.select(_host(host).alias("_host"), F.xxhash64("text").alias("_text_key"))
+        .distinct()
+        .groupBy("_host")
+        .agg(F.count("*").alias("_all"))
+        .where(max_share * F.col("_all") > max_documents)
+    )
+    shared = (
+        lines.groupBy("_host", "_line")
+        .agg(F.count("*").alias("_documents"))
+        .where(F.col("_documents") > max_documents)
+        .join(sizes, "_host", "left")
+        .where(F.col("_documents") > max_share * F.coalesce("_all", F.lit(0)))
+        .select("_host", "_line")
+    )
     return (
         lines.join(shared, ["_host", "_line"])
         .groupBy("_host", "_text_key")
@@ -139,6 +157,7 @@ def furniture(docs: DataFrame, host: str, max_documents: int, line_words: int) -
 def judge(
     docs: DataFrame,
     host: str = "source",
+    max_share: float = 0.05,
     max_documents: int = 10,
     line_words: int = 30,
     max_removed: float = 0.7,
@@ -148,7 +167,7 @@ def judge(
     ``furniture_lines`` holds the hashes of the lines to remove (NULL for none).
     """
     measured = docs.withColumns({"_host": _host(host), "_text_key": F.xxhash64("text"), **measures(F.col("text"))})
-    found = furniture(docs, host, max_documents, line_words)
+    found = furniture(docs, host, max_share, max_documents, line_words)
     judged = measured.join(found, ["_host", "_text_key"], "left").withColumns(
         {
             "n_words": F.col("_words.n").cast("long"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from chargeline.llm import quality_rules
 from chargeline.llm.jobs import table
 from tests.llm.helpers import documents, odd_folder
@@ -55,6 +57,16 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert cleaned[31].text == f"Menu Page 1\n{body(1)}"
 
 
+def test_verdicts_do_not_depend_on_the_number_of_rows(spark):
+    notice, sentence = body("notice"), body("sentence")
+    lead = lambda i: notice if i < 24 else sentence if i < 34 else body(i)  # a tenth, a twenty-fourth, one
+    once = documents(spark, [(i, f"{lead(i)}\nown{i}") for i in range(240)])
+    often = once.crossJoin(spark.range(100)).withColumn("text", F.concat("text", F.lit("x"), "id")).drop("id")
+    for docs in (once, often):
+        rejected = quality_rules.judge(docs).where("NOT kept").select("doc_id").distinct()
+        assert sorted(r.doc_id for r in rejected.collect()) == list(range(24))
+
+
 def test_copies_of_one_text_count_once(spark):
     rows = [(i, f"{body(0)}\n{body(1)}") for i in range(50)]
     assert quality_rules.judge(documents(spark, rows)).where("kept AND removed_words = 0").count() == 50
