@@ -1,15 +1,13 @@
 """Quality rules: per-text measures, and lines that too many documents of one host share.
 
-Site furniture (menus, notices, slogans) shows up as short lines that recur across
-the documents of one host.  Lines are normalised (lower case, single spaces, numbers
-alike) and hashed; a line is furniture and is removed when more than the share
+Site furniture (menus, notices, slogans) shows up as lines, short or long, that recur
+across the documents of one host.  Lines are normalised (lower case, single spaces,
+numbers alike) and hashed; a line is furniture and is removed when more than the share
 ``max_share`` of its host's distinct documents hold it, and more than ``max_documents``
 of them, so that a few documents of a small host do not decide.  With a share, ordinary
 sentences that recur by chance stay however many documents a host has.  Copies of one
 text count as one document, so a much-copied page does not turn its own lines into
-furniture, and lines longer than ``line_words`` words are passages, which deduplication
-deals with, not these rules.
-A document that loses more than ``max_removed`` of its words is depleted and rejected.
+furniture.  A document that loses more than ``max_removed`` of its words is depleted and rejected.
 
 Everything is built-in expressions.  Lines travel as hashes and word counts, copies
 merge before the shuffle, and a line's documents are counted map-side first, so
@@ -94,8 +92,8 @@ def _normalised_line(line: Column) -> Column:
     return F.regexp_replace(F.trim(F.regexp_replace(F.lower(line), WHITE_RUN, " ")), "(?<![^ ])[0-9]+(?![^ ])", "0")
 
 
-def _short_lines(text: Column, line_words: int) -> Column:
-    """Hash and word count of every line with 1 to ``line_words`` words."""
+def _lines(text: Column) -> Column:
+    """Hash and word count of every line with words."""
     counted = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda line: _let(
@@ -106,14 +104,14 @@ def _short_lines(text: Column, line_words: int) -> Column:
             ),
         ),
     )
-    return F.filter(counted, lambda l: (l["n"] >= 1) & (l["n"] <= line_words))
+    return F.filter(counted, lambda l: l["n"] >= 1)
 
 
 def _host(host: str) -> Column:
     return F.coalesce(F.col(host), F.lit(""))
 
 
-def furniture(docs: DataFrame, host: str, max_share: float, max_documents: int, line_words: int) -> DataFrame:
+def furniture(docs: DataFrame, host: str, max_share: float, max_documents: int) -> DataFrame:
     """Per host and distinct text, the furniture lines it holds: ``_host, _text_key, _removed, _removed_words``.
 
     Only texts with such lines appear.  ``_removed`` lists line hashes and is as long
@@ -123,7 +121,7 @@ def furniture(docs: DataFrame, host: str, max_share: float, max_documents: int,
         docs.select(
             _host(host).alias("_host"),
             F.xxhash64("text").alias("_text_key"),
-            _short_lines(F.col("text"), line_words).alias("_lines"),
+            _lines(F.col("text")).alias("_lines"),
         )
         .groupBy("_host", "_text_key")
         .agg(F.first("_lines").alias("_lines"))
@@ -159,7 +157,6 @@ def judge(
     host: str = "source",
     max_share: float = 0.05,
     max_documents: int = 10,
-    line_words: int = 30,
     max_removed: float = 0.7,
 ) -> DataFrame:
     """``docs`` with the base measures, ``removed_words``, ``base_failed``, ``kept`` and ``furniture_lines``.
@@ -167,7 +164,7 @@ def judge(
     ``furniture_lines`` holds the hashes of the lines to remove (NULL for none).
     """
     measured = docs.withColumns({"_host": _host(host), "_text_key": F.xxhash64("text"), **measures(F.col("text"))})
-    found = furniture(docs, host, max_share, max_documents, line_words)
+    found = furniture(docs, host, max_share, max_documents)
     judged = measured.join(found, ["_host", "_text_key"], "left").withColumns(
         {
             "n_words": F.col("_words.n").cast("long"),
@@ -185,12 +182,12 @@ def judge(
     )
 
 
-def clean(docs: DataFrame, host: str = "source", line_words: int = 30, **limits) -> DataFrame:
+def clean(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     """The documents that pass, without their furniture lines; columns as in ``docs``.
 
     ``n_chars``, where present, follows the new text.
     """
-    judged = judge(docs, host, line_words=line_words, **limits).where("kept")
+    judged = judge(docs, host, **limits).where("kept")
 
     def stays(line: Column) -> Column:
         return ~F.array_contains(F.col("furniture_lines"), F.xxhash64(_normalised_line(line)))

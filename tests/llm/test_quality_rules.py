@@ -67,6 +67,12 @@ def test_verdicts_do_not_depend_on_the_number_of_rows(spark):
         assert sorted(r.doc_id for r in rejected.collect()) == list(range(24))
 
 
+def test_long_lines_count_too(spark):
+    rows = [(i, f"{body('notice', 60)}\n{body(i, 12 if i < 15 else 60)}") for i in range(30)]
+    judged = {r.doc_id: (r.removed_words, r.kept) for r in quality_rules.judge(documents(spark, rows)).collect()}
+    assert judged == {i: (60, i >= 15) for i in range(30)}
+
+
 def test_copies_of_one_text_count_once(spark):
     rows = [(i, f"{body(0)}\n{body(1)}") for i in range(50)]
     assert quality_rules.judge(documents(spark, rows)).where("kept AND removed_words = 0").count() == 50
