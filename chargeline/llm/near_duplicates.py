@@ -5,8 +5,10 @@ that set, in order.  Texts that share most shingles share most of their sketch,
 share runs of ``RUN`` neighbouring sketch values.  Half of all runs, chosen by hash,
 are kept in inverted lists, which generate the overlaps.  The share of common values in
 the union of two sketches then estimates their similarity and filters, and the exact
-Jaccard similarity of the full sets decides.  At a similarity of exactly 0.8 the chance
-that two texts share no list is one in a million, and less above.
+Jaccard similarity of the full sets decides.  Sketches shorter than ``SKETCH`` keep all
+their runs, and those of ``SHORT`` values also have runs of two: two such texts with a
+similarity of 0.8 or more always share a list.  For longer ones at exactly 0.8 the chance
+that they share none is one in a million, and less above.
 
 Groups of copies never become all their pairs:
 
@@ -49,6 +51,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 SKETCH = 64
 RUN = 3
+# Of five values without the middle one no three neighbours are left, but two are.
+SHORT = (4, 5)
 # Sets whose sketches agree on less of their union's sketch than the wanted similarity less this are not compared.
 ESTIMATE_MARGIN = 0.3
 # Heads that each class is compared with before whole groups are.
@@ -114,12 +118,19 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _run_keys(sketch: np.ndarray) -> np.ndarray:
-    """Hashes of the runs of neighbouring sketch values, every other one by hash; a short sketch is one run."""
-    width = min(RUN, len(sketch))
+def _runs(sketch: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the runs of ``width`` neighbouring sketch values."""
     keys = sketch[: len(sketch) - width + 1].copy()
     for k in range(1, width):
         keys = _mixed(keys * _ODD + sketch[k : len(sketch) - width + 1 + k])
+    return keys
+
+
+def _run_keys(sketch: np.ndarray) -> np.ndarray:
+    """The runs that a sketch is listed under: of a full one every other by hash, of a tiny one all of it as one."""
+    keys = _runs(sketch, min(RUN, len(sketch)))
+    if len(sketch) in SHORT:
+        return np.concatenate([keys, _runs(sketch, 2)])
     return keys[keys & np.uint64(1) == 0] if len(sketch) >= SKETCH else keys
 
 

@@ -72,6 +72,14 @@ def test_components_match_all_pairs(spark, size, seed):
     assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == components(rows, size)
 
 
+def test_short_texts_with_one_more_word_are_linked(spark):
+    draw = random.Random(4)
+    texts = [[f"w{draw.randrange(10**6)}" for _ in range(6)] for _ in range(200)]
+    rows = [(2 * i + k, " ".join(t[: 5 + k])) for i, t in enumerate(texts) for k in (0, 1)]
+    found = near_duplicates.group_near_duplicates(documents(spark, rows), shingle_words=2)
+    assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect())) == components(rows, 2)
+
+
 def test_one_text_stays_per_group(spark):
     rows = made_up_rows(3)
     kept = near_duplicates.drop_near_duplicates(documents(spark, rows))
