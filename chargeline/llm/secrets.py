@@ -41,8 +41,8 @@ PATTERNS = (
 )
 BASE_KINDS = tuple(p[0] for p in PATTERNS)
 RANDOM = "random"
-# Strings the models judge: runs of key characters with a letter and a digit, as issued keys have.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}")
+# Strings the models judge: runs of key characters.  Those without letters and digits are dividers.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
 ALPHABET = string.ascii_letters + string.digits + "+/_-="
 MIN_RATIO = 0.5
 SPAN = T.StructType(
@@ -69,15 +69,18 @@ def pair_log_odds(labelled: Iterable[tuple[str, bool]]) -> dict[str, float]:
 
 
 def ratio(text: str, odds: dict[str, float]) -> float:
-    """Mean log-likelihood ratio per character pair; above 0 the string looks random."""
-    return sum(odds.get(a + b, 0.0) for a, b in zip(text, text[1:])) / max(1, len(text) - 1)
+    """Mean log-likelihood ratio per character pair; above 0 the string looks random.
+
+    A repeated character never speaks for randomness: "aaaa" is rare among names, but no key.
+    """
+    return sum(min(odds.get(a + b, 0.0), 0.0) if a == b else odds.get(a + b, 0.0) for a, b in zip(text, text[1:])) / max(1, len(text) - 1)
 
 
 def random_samples(count: int = 4000, seed: int = 7) -> list[str]:
     """Labelled random strings: uniform draws over the alphabets that keys are issued in."""
     draw = random.Random(seed)
     alphabets = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", "0123456789abcdef")
-    return ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(20, 64))) for _ in range(count)]
+    return ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(16, 64))) for _ in range(count)]
 
 
 def identifier_samples(docs: DataFrame, sample_rows: int = 2000) -> list[str]:
@@ -97,6 +100,7 @@ def identifier_samples(docs: DataFrame, sample_rows: int = 2000) -> list[str]:
         for i in range(0, len(row.names) - 3, 3):
             a, b, c = row.names[i : i + 3]
             joined = draw.choice(("_", "-", "/", "")).join((a, b.capitalize() if draw.random() < 0.3 else b, c))
+            joined = joined.upper() if draw.random() < 0.15 else joined  # as constants are written
             names.append(joined + draw.choice(("", "", str(draw.randint(0, 9999)), f"-{draw.randint(0, 99)}")))
     return names or ["ordinary_identifier_name", "another-plain-name-01"]
 
