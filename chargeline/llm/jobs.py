@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from chargeline.llm import (
     byte_pairs,
     exact_duplicates,
+    importance,
+    language_id,
     near_duplicates,
     packing,
     quality_ranking,
@@ -129,3 +131,20 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which row of each group of equal texts stays."""
     return exact_duplicates.mark_copies(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A fourth of the documents with 20 words or more, drawn by their likeness to the benchmark texts."""
+    drawn = importance.resample(
+        table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=25, least_words=20
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from labelled texts outside the held-out fourth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.col("lang").alias("language"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.fit(docs.where(~held_out))
+    found = language_id.identify(docs.drop("language"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chargeline.runtime import broadcast_if_small, materialize
+
 # The six ASCII white-space characters; all others belong to words.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WHITE_RUN = r"[\x20\x09-\x0D]+"
@@ -31,6 +33,22 @@ def hashed_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(classes)) == 0).limit(2 * size)
 
 
+def distinct_sample(rows: DataFrame, stratum: str, size: int) -> DataFrame:
+    """``rows`` (``doc_id, text`` and ``stratum``), cut to about ``size`` different texts of each stratum value.
+
+    Each text counts once, by its row with the smallest id, so a much copied text cannot
+    crowd out the others.  Texts are drawn by hash: the same ones on every run, and about
+    ``size`` of any larger number, never the first ones of the table.  Only ids and hashes
+    are shuffled.  Rows without an id, text or stratum value are left out.
+    """
+    known = rows.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull() & F.col(stratum).isNotNull())
+    texts = known.groupBy(stratum, F.xxhash64("text").alias("_hash")).agg(F.min("doc_id").alias("doc_id"))
+    texts = materialize(texts)
+    classes = texts.groupBy(stratum).agg(F.ceil(F.count("*") / size).alias("_classes"))
+    drawn = texts.join(classes, stratum).where(F.pmod(F.xxhash64("_hash"), F.col("_classes")) == 0)
+    return known.join(broadcast_if_small(drawn.select("doc_id")), "doc_id", "left_semi")
+
+
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``SLICE_BYTES`` of text, so memory stays bounded."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
