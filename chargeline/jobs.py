@@ -13,10 +13,27 @@ when they are called.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargeline.operators import decode as dec
-from chargeline.operators import audits, dedup, graph, latency, metrics, models, offsets, phones, provinces, sketches, trends
-from chargeline.runtime import write_table
+from chargeline.operators import (
+    addresses,
+    audits,
+    dedup,
+    graph,
+    latency,
+    metrics,
+    models,
+    offsets,
+    outages,
+    payments,
+    phones,
+    provinces,
+    retention,
+    sketches,
+    trends,
+)
+from chargeline.runtime import materialize, write_table
 from chargeline.sinks import counters
 from chargeline.sinks.offsets import saved_offsets_merge as _merge_offsets
 from chargeline.sources import offsets as saved
@@ -408,3 +425,37 @@ def province_minute_orders(spark: SparkSession, folder: str) -> DataFrame:
 def session_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of silences between a phone's consecutive recharges."""
     return phones.session_gap_profile(_phone_facts(spark, folder))
+
+
+# --- orders, gateways and customers -----------------------------------------------------
+
+
+def unfulfilled_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that were paid but never successfully recharged, for refunds or another try."""
+    decoded = dec.decode_log(
+        _tables(spark, folder).topup_log(), extra=["order_id", "phone"], keep=payments.ARRIVAL_ORDER
+    )
+    return payments.unfulfilled_payments(payments.order_events(decoded))
+
+
+def channel_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily settlement per sales channel; orders without a readable amount due also go to a table for follow-up."""
+    facts = _facts(spark, folder, extra=["order_id", "channel_code", "due_fee"], keep=["timestamp", "order_id", "channel_code", "due_fee"])
+    orders = materialize(payments.settled_orders(facts))
+    write_table(orders.where(F.col("due").isNull()), "unsettled-orders")
+    return payments.channel_settlement(orders)
+
+
+def gateway_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which every recharge through a gateway failed."""
+    return outages.gateway_failure_streaks(_facts(spark, folder, extra=["gateway_id", "phone"], keep=["gateway_id", "phone"]))
+
+
+def phone_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the phones first recharged in a week, the share recharged again in each later week."""
+    return retention.phone_retention(_facts(spark, folder, extra=["phone"], keep=["phone"]))
+
+
+def client_ip_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client address, the ten minutes in which it tried to recharge the most different phones."""
+    return addresses.client_ip_peaks(_facts(spark, folder, extra=["client_ip", "phone"], keep=["client_ip", "phone"]))

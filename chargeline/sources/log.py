@@ -67,6 +67,9 @@ EXTRA_FIELDS = {
     "payPhoneNo": "pay_phone",
     "channelCode": "channel_code",
     "gateway_id": "gateway_id",
+    "orderId": "order_id",
+    "shouldfee": "due_fee",
+    "clientIp": "client_ip",
 }
 
 DEFAULT_TOPICS = ("topup-notify", "topup-resend")

@@ -19,6 +19,7 @@ from chargeline.sources.provinces import province_dim
 from chargeline.sources.tables import TableFolder
 from chargeline.streaming.monitor import REJECTS, TopupMonitor
 from chargeline.streaming.replay import ROWS_PER_FILE, LogReplay
+from chargeline.streaming.restart import RestartableMonitor
 from chargeline.streaming.tables import BatchTable, run_to_end, state_partitions
 
 # Replay slices: a few batches for jobs that only need batch-independence,
@@ -215,3 +216,13 @@ def stream_counter_publish(spark: SparkSession, folder: str) -> DataFrame:
     monitor = _monitor(spark, folder, work, publish=published.write)
     monitor.run(replay.stream(), f"{work}/checkpoint")
     return published.read().select("batch_id", "key", "field", "value")
+
+
+def monitor_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Restart the whole job after a stop: the log from the saved positions on, added to the
+    counters and outcome rows of earlier runs; returns the counters, every (key, field) once."""
+    tables = TableFolder(spark, folder)
+    monitor = RestartableMonitor(spark, run_folder(spark, "monitor-restart"))
+    monitor.take_over(tables.counter_dump(), tables.offset_hash(), tables.outcome_rows())
+    monitor.run(tables.topup_log_stream(), province_dim(tables.province_lines()))
+    return monitor.counters()
