@@ -19,8 +19,10 @@ Repeated rows are packed as documents of their own.  An empty table gives an emp
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,8 +38,13 @@ SEQUENCE_TOKENS = 4096
 # UTF-8 bytes of text dealt to one task, and the tokens packed as one group there.
 TASK_BYTES = 32 << 20
 GROUP_TOKENS = 8 << 20
-# Words whose ids each Python worker remembers.
-REMEMBERED = 600_000
+# Words and pre-tokens whose ids each Python worker remembers, and once more as many used before these.
+WORDS_REMEMBERED = 200_000
+PARTS_REMEMBERED = 400_000
+# Words of ASCII characters and lower-case Latin letters, without capitals: splitting these
+# into pre-tokens needs no Unicode normalisation.
+PLAIN_WORD = re.compile("[!-@\\[-~ß-öø-ÿ]+")
+PRE_TOKEN = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 PIECES = T.StructType(
     [
@@ -53,37 +60,68 @@ PIECES = T.StructType(
 )
 
 
+class Recent(dict):
+    """Computed values by key; beyond ``limit``, those not used since it was last reached are forgotten."""
+
+    def __init__(self, compute: Callable[[str], bytes], limit: int):
+        self.compute, self.limit = compute, limit
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordTokenizer:
     """Ids of whole texts for vocabularies whose words never cross white space.
 
-    Each distinct word is encoded once per worker by the ``tokenizers`` library.
+    Ids are packed as 32-bit integers.  They come from the ``tokenizers`` library, for plain
+    words by pre-token, of which there are fewer than words.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        # How the vocabulary spells the accented letters of plain words.
+        self.spelling = {code: spelled(chr(code))[0][0] for code in range(0xDF, 0x100)}
+        self.words = Recent(self._encode_word, WORDS_REMEMBERED)
+        self.parts = Recent(self._encode_part, PARTS_REMEMBERED)
+
+    def _encode_word(self, word: str) -> bytes:
+        if PLAIN_WORD.fullmatch(word) and "<|" not in word:
+            return b"".join(map(self.parts.__getitem__, PRE_TOKEN.findall(word)))
+        return array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _encode_part(self, part: str) -> bytes:
+        spelled = part if part.isascii() else part.translate(self.spelling)
+        return array("i", [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, as packed 32-bit integers."""
-        split = [(t.lower() if t.isascii() and "<|" not in t else t).replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        known = self.words
-        new = list({w for words in split for w in words if w not in known})
-        if new:
-            encoded = self.tokenizer.encode_batch([new], is_pretokenized=True, add_special_tokens=False)[0]
-            ids = np.array(encoded.ids, dtype="<i4")
-            ends = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(new)), side="right")
-            start = 0
-            for word, end in zip(new, ends.tolist()):
-                known[word] = ids[start:end].tobytes()
-                start = end
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        lowered = [text.lower() if "<|" not in text and is_latin(text) else text for text in texts]
+        return [b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" "))) for text in lowered]
+
+
+def is_latin(text: str) -> bool:
+    """Whether all characters are below 256; lower-casing such a text as a whole is lower-casing its characters."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 @lru_cache(maxsize=2)
