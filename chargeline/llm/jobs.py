@@ -95,8 +95,7 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from labelled pairs outside the held-out fourth."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labels = quality_ranking.agreed_labels(table(spark, folder, "labels").where(~held_out))
-    ranking = quality_ranking.fit(docs.join(labels, "doc_id"))
+    ranking = quality_ranking.fit(docs, table(spark, folder, "labels").where(~held_out))
     return quality_ranking.rank(docs, ranking).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

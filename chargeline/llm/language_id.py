@@ -143,7 +143,7 @@ def fit(
     labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, how: Training = Training(), seed: int = 13
 ) -> LanguageModel | None:
     """Learn from ``labelled`` rows (``doc_id, text, language``); None if no row has both a text and a language."""
-    sample = gram_counts(distinct_sample(labelled, "language", texts_per_language)).toArrow().to_pydict()
+    sample = gram_counts(distinct_sample(labelled, texts_per_language, "language")).toArrow().to_pydict()
     languages = tuple(sorted(set(sample["language"])))
     if not languages:
         return None

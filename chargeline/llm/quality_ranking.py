@@ -11,7 +11,7 @@ labelled documents, the share of bad ones among them.  Scores are strengths mapp
 
 Features are shares of character classes and repetition measures of the whole text,
 computed by built-in expressions; scoring needs no shuffle.  Only the features of about
-``SAMPLE_ROWS`` labelled documents (twice that at most), drawn by hash, reach the driver.
+``SAMPLE_ROWS`` labelled documents with different texts, drawn by hash, reach the driver.
 
 Edge cases: a NULL text is empty and scored like any other; documents labelled more
 than once count only where all labels agree; with labels of one kind only, every
@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeline.llm.texts import WHITE_SPACE, hashed_sample, words
+from chargeline.llm.texts import WHITE_SPACE, distinct_sample, words
 
 SAMPLE_ROWS = 40_000
 PAIRS_PER_DOCUMENT = 8
@@ -88,13 +88,10 @@ def fit_pairs(differences: np.ndarray, penalty: float = PENALTY, steps: int = 60
     return weights
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 5) -> Ranking:
-    """Learn a ranking from ``labelled`` rows with ``text`` and ``quality`` (1 good, 0 bad)."""
-    rows = (
-        with_features(hashed_sample(labelled.select("text", "quality"), F.col("text"), sample_rows))
-        .select("quality", "_features")
-        .collect()
-    )
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 5) -> Ranking:
+    """Learn a ranking from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality``: 1 good, 0 bad)."""
+    drawn = distinct_sample(docs, sample_rows // 2, "quality", agreed_labels(labels))
+    rows = with_features(drawn).select("quality", "_features").collect()
     x, y = np.array([r._features for r in rows], dtype=float), np.array([r.quality for r in rows])
     good, bad = np.flatnonzero(y == 1), np.flatnonzero(y == 0)
     if not len(good) or not len(bad):

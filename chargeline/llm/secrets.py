@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeline.llm.texts import add_arrow_columns, hashed_sample
+from chargeline.llm.texts import add_arrow_columns, distinct_sample
 
 # Kind, pattern, and the fewest characters of the named group that count.
 ASSIGN = re.compile(
@@ -86,11 +86,11 @@ def random_samples(count: int = 4000, seed: int = 7) -> list[str]:
 def identifier_samples(docs: DataFrame, sample_rows: int = 2000) -> list[str]:
     """Ordinary identifiers: words of a bounded sample of documents, joined as names in code and paths are.
 
-    The sample holds about ``sample_rows`` texts drawn by hash, the same on every run.
+    The sample holds about ``sample_rows`` different texts drawn by hash, the same on every run.
     """
     found = F.regexp_extract_all(F.col("text"), F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{3,12}(?![A-Za-z0-9])"), F.lit(0))
     rows = (
-        hashed_sample(docs.where(F.col("text").isNotNull()), F.col("text"), sample_rows)
+        distinct_sample(docs, sample_rows)
         .select(F.slice(found, 1, 60).alias("names"))
         .collect()
     )
@@ -128,7 +128,7 @@ def scan(docs: DataFrame, text: str = "text", min_ratio: float = MIN_RATIO) -> D
     table holds one number per pair of characters.
     """
     labelled = [(s, True) for s in random_samples()] + [
-        (s, False) for s in identifier_samples(docs.select(F.col(text).alias("text")))
+        (s, False) for s in identifier_samples(docs.select("doc_id", F.col(text).alias("text")))
     ]
     odds = pair_log_odds(labelled)
 

@@ -24,29 +24,27 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_RUN), "")
 
 
-def hashed_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
-    """About ``size`` of ``rows``, or all if there are fewer: those whose key hashes into one of n / size classes.
-
-    The same rows are drawn on every run, and no task or driver has to rank them.
-    """
-    classes = max(1, rows.count() // size)
-    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(classes)) == 0).limit(2 * size)
-
-
-def distinct_sample(rows: DataFrame, stratum: str, size: int) -> DataFrame:
-    """``rows`` (``doc_id, text`` and ``stratum``), cut to about ``size`` different texts of each stratum value.
-
-    Each text counts once, by its row with the smallest id, so a much copied text cannot
-    crowd out the others.  Texts are drawn by hash: the same ones on every run, and about
-    ``size`` of any larger number, never the first ones of the table.  Only ids and hashes
-    are shuffled.  Rows without an id, text or stratum value are left out.
+def distinct_sample(docs: DataFrame, size: int, label: str | None = None, labels: DataFrame | None = None) -> DataFrame:
+    """``doc_id, text`` and the label of about ``size`` different texts for each label value.
+
+    ``labels`` holds ``doc_id`` and the column ``label``, which by default ``docs`` has
+    itself; without a label there is one sample.  Each text counts once, by its row with the
+    smallest id, so a much copied text cannot crowd out the others.  Texts are drawn by
+    hash: the same ones on every run, and about ``size`` of any larger number, never the
+    first ones of the table.  Only ids and hashes are shuffled, never texts.  Rows without
+    an id, a text or a label are left out.
     """
-    known = rows.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull() & F.col(stratum).isNotNull())
-    texts = known.groupBy(stratum, F.xxhash64("text").alias("_hash")).agg(F.min("doc_id").alias("doc_id"))
-    texts = materialize(texts)
-    classes = texts.groupBy(stratum).agg(F.ceil(F.count("*") / size).alias("_classes"))
-    drawn = texts.join(classes, stratum).where(F.pmod(F.xxhash64("_hash"), F.col("_classes")) == 0)
-    return known.join(broadcast_if_small(drawn.select("doc_id")), "doc_id", "left_semi")
+    own = [label] if label and labels is None else []
+    hashed = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("_hash"), *own)
+    if labels is not None:
+        hashed = hashed.join(labels.select("doc_id", label), "doc_id")
+    kind = F.col(label) if label else F.lit(0)
+    known = hashed.where(F.col("doc_id").isNotNull() & kind.isNotNull())
+    texts = materialize(known.groupBy(kind.alias("_kind"), "_hash").agg(F.min("doc_id").alias("doc_id")))
+    classes = texts.groupBy("_kind").agg(F.ceil(F.count("*") / size).alias("_classes"))
+    drawn = texts.join(classes, "_kind").where(F.pmod(F.xxhash64("_hash"), F.col("_classes")) == 0)
+    drawn = drawn.select("doc_id", *([F.col("_kind").alias(label)] if label else []))
+    return docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id")
 
 
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
