@@ -459,3 +459,10 @@ def phone_retention(spark: SparkSession, folder: str) -> DataFrame:
 def client_ip_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per client address, the ten minutes in which it tried to recharge the most different phones."""
     return addresses.client_ip_peaks(_facts(spark, folder, extra=["client_ip", "phone"], keep=["client_ip", "phone"]))
+
+
+def latency_trailing_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Processing-time percentiles of the week up to each day, from stored daily summaries."""
+    summaries = write_table(latency.daily_latency_summaries(_facts(spark, folder)), "latency-summaries")
+    found = latency.period_percentiles(summaries, latency.trailing_periods(summaries))
+    return found.withColumnRenamed("period", "day")

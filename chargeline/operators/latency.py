@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from chargeline.functions.stamps import day_date
+
 LATE_AFTER_MS = 600_000
 # Percentiles as whole per-mille values, so ranks are computed in exact integer arithmetic.
 PERCENTILES = {"p50_ms": 500, "p90_ms": 900, "p99_ms": 990}
@@ -82,3 +84,41 @@ def late_arrivals(facts: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataF
         )
         .select("day", "facts", "late_facts", (F.col("late_facts") / F.col("facts")).alias("late_share"), "max_delay_ms")
     )
+
+
+# Size of a stored latency summary: its rank error stays below 0.2 percent, and below 0.5 percent
+# after merging any number of days, for about 50 KB a day.
+SUMMARY_K = 2000
+
+
+def daily_latency_summaries(facts: DataFrame, k: int = SUMMARY_K) -> DataFrame:
+    """One mergeable quantile sketch of success latency per request day: ``day, successes, sketch``."""
+    ok = facts.where(F.col("success") == 1)
+    return ok.groupBy("day").agg(F.count("*").alias("successes"), F.kll_sketch_agg_bigint("latency_ms", k).alias("sketch"))
+
+
+def period_percentiles(summaries: DataFrame, periods: DataFrame) -> DataFrame:
+    """Latency percentiles of any periods, from stored daily summaries alone.
+
+    ``periods`` has a ``period`` name and the ``days`` (``yyyyMMdd`` text) it covers; days
+    without a summary add nothing.  Each percentile is a latency that occurred in the period.
+    """
+    merged = (
+        periods.select("period", F.explode("days").alias("day"))
+        .join(summaries, "day")
+        .groupBy("period")
+        .agg(F.sum("successes").alias("successes"), F.kll_merge_agg_bigint("sketch").alias("_sketch"))
+    )
+    quantile = lambda permille: F.kll_sketch_get_quantile_bigint("_sketch", F.lit(permille / 1000))
+    return merged.select(
+        "period", "successes", *[quantile(permille).alias(name) for name, permille in PERCENTILES.items()]
+    )
+
+
+def trailing_periods(summaries: DataFrame, days: int = 7) -> DataFrame:
+    """For every summarised day, the period of ``days`` calendar days that ends with it."""
+    date = day_date(F.col("day"))
+    back = F.sequence(F.date_sub(date, days - 1), date)
+    return summaries.select(
+        F.col("day").alias("period"), F.transform(back, lambda d: F.date_format(d, "yyyyMMdd")).alias("days")
+    )

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargeline.operators.decode import facts_from_log
 from chargeline.plans import loads
 from chargeline.plans.backfill import run_backfill
 from chargeline.runtime import run_folder
+from chargeline.sinks.revisions import ReportHistory
 from chargeline.sources.provinces import province_dim
 from chargeline.sources.tables import TableFolder
 
@@ -40,3 +42,10 @@ def saved_offsets_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The saved-offset hash after this log's reached positions are upserted and written back."""
     tables = TableFolder(spark, folder)
     return loads.saved_offsets_write_back(tables.topup_log(), tables.offset_hash(), run_folder(spark, "offset-hash"))
+
+
+def daily_report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the daily report, one per arrival day that changed it, from the whole log."""
+    history = ReportHistory(spark, run_folder(spark, "report-history"))
+    history.close(facts_from_log(TableFolder(spark, folder).topup_log(), keep=["timestamp"]))
+    return history.versions()
