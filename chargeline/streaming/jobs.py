@@ -18,9 +18,10 @@ from chargeline.sources.log import DEFAULT_TOPICS
 from chargeline.sources.provinces import province_dim
 from chargeline.sources.tables import TableFolder
 from chargeline.streaming.monitor import REJECTS, TopupMonitor
+from chargeline.streaming.overdue import overdue_payments
 from chargeline.streaming.replay import ROWS_PER_FILE, LogReplay
 from chargeline.streaming.restart import RestartableMonitor
-from chargeline.streaming.tables import BatchTable, run_to_end, state_partitions
+from chargeline.streaming.tables import BatchTable, keyed_state, run_to_end, state_partitions
 
 # Replay slices: a few batches for jobs that only need batch-independence,
 # shorter arrival slices where arrival order is the point.  The cut of a
@@ -226,3 +227,13 @@ def monitor_restart(spark: SparkSession, folder: str) -> DataFrame:
     monitor.take_over(tables.counter_dump(), tables.offset_hash(), tables.outcome_rows())
     monitor.run(tables.topup_log_stream(), province_dim(tables.province_lines()))
     return monitor.counters()
+
+
+def overdue_payment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for paid orders without a successful recharge within ten minutes, raised as the stream runs."""
+    work, replay = _replay(spark, folder, "overdue-payments", slice_ms=COARSE_SLICE_MS, rows_per_file=None)
+    alerts = overdue_payments(replay.stream())
+    table = BatchTable(spark, f"{work}/alerts", alerts.schema)
+    with state_partitions(spark, _parallelism(spark)), keyed_state(spark):
+        run_to_end(alerts.writeStream.foreachBatch(table.write), f"{work}/checkpoint")
+    return table.rows()
