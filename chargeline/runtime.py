@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Largest number of rows a lookup side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest size that a lookup side may have in memory to be broadcast, and what its hash table adds per row.
+BROADCAST_BYTES = 64 << 20
+HASH_ROW_BYTES = 100
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,12 +58,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path)
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it holds at most ``row_limit`` rows.
+def broadcast_if_small(df: DataFrame, byte_limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it takes at most about ``byte_limit`` in memory.
 
-    The count reads at most ``row_limit + 1`` rows.  A larger side is returned
-    unmarked, so the join falls back to a shuffle join chosen by Catalyst and AQE.
+    Its size is taken from the number of rows, counted up to the limit, and the usual width
+    of its column types.  A larger side is returned unmarked, so the join falls back to a
+    shuffle join chosen by Catalyst and AQE.
     """
+    row_limit = byte_limit // (df._jdf.schema().defaultSize() + HASH_ROW_BYTES)
     if df.limit(row_limit + 1).count() <= row_limit:
         return F.broadcast(df)
     return df
