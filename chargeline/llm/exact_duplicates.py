@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeline.llm.texts import WHITE_RUN
+from chargeline.llm.texts import WHITE_RUN, put_back, set_aside
 from chargeline.runtime import run_folder
 
 # Directory cells are addressed by at most this many leading bits of the hash.
@@ -130,12 +130,13 @@ def drop_copies(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFrame:
     staying = index.select("text_hash", "text_sha256", "keep_id", F.col("group_size").alias("_size"))
     key = normalised(F.col("text"))
     found = (
-        docs.withColumns({"_hash": F.xxhash64(key), "_sha": F.sha2(key, 256)})
+        set_aside(docs, ["doc_id", "text"])
+        .withColumns({"_hash": F.xxhash64(key), "_sha": F.sha2(key, 256)})
         .join(
             staying,
             (F.col("_hash") == F.col("text_hash"))
             & (F.col("_sha") == F.col("text_sha256"))
-            & docs["doc_id"].eqNullSafe(F.col("keep_id")),
+            & F.col("doc_id").eqNullSafe(F.col("keep_id")),
         )
     )
-    return found.dropDuplicates(["_hash", "_sha"]).select(*[docs[c] for c in docs.columns])
+    return put_back(found.dropDuplicates(["_hash", "_sha"]), docs, ["doc_id", "text"])

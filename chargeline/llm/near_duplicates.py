@@ -43,7 +43,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeline.llm.texts import add_arrow_columns, text_slices
+from chargeline.llm.texts import add_arrow_columns, put_back, set_aside, text_slices
 from chargeline.operators.graph import connected_components
 from chargeline.runtime import broadcast_if_small, materialize
 
@@ -412,10 +412,8 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.col("doc_id").isNull().alias("_last"), "doc_id", "text_key"))
     stay = groups.where("part IS NOT NULL").groupBy("part").agg(first.alias("_first")).select("_first.*").drop("_last")
     stay = stay.union(groups.where("part IS NULL").select("doc_id", "text_key").distinct())
-    key = "text_key"
-    while key in docs.columns:  # a column of the caller's stays as it is
-        key = f"_{key}"
-    stay = broadcast_if_small(materialize(stay).withColumnRenamed("doc_id", "_stay_id"))
-    keyed = docs.withColumn(key, F.xxhash64("text"))
-    found = keyed.join(stay, (keyed[key] == stay["text_key"]) & keyed["doc_id"].eqNullSafe(stay["_stay_id"]), "left_semi")
-    return found.dropDuplicates(["doc_id", key]).select(docs.columns)
+    stay = broadcast_if_small(materialize(stay).toDF("_stay_id", "_stay_key"))
+    keyed = set_aside(docs, ["doc_id", "text"]).withColumn("_key", F.xxhash64("text"))
+    same = F.col("_key").eqNullSafe(F.col("_stay_key")) & F.col("doc_id").eqNullSafe(F.col("_stay_id"))
+    found = keyed.join(stay, same, "left_semi").dropDuplicates(["doc_id", "_key"])
+    return put_back(found, docs, ["doc_id", "text"])

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeline.llm.texts import WHITE_RUN, WHITE_SPACE, words
+from chargeline.llm.texts import WHITE_RUN, WHITE_SPACE, put_back, set_aside, words
 
 SYMBOLS = "#*$%&|<>"
 # A word is repeated when it lies in a window of this many words found twice or more in its text.
@@ -187,7 +187,8 @@ def clean(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
 
     ``n_chars``, where present, follows the new text.
     """
-    judged = judge(docs, host, **limits).where("kept")
+    named = set_aside(docs, ["text"]).withColumn("host", F.col("document")[host])
+    judged = judge(named, "host", **limits).where("kept")
 
     def stays(line: Column) -> Column:
         return ~F.array_contains(F.col("furniture_lines"), F.xxhash64(_normalised_line(line)))
@@ -195,7 +196,4 @@ def clean(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     text = F.when(F.col("furniture_lines").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
     )
-    cleaned = judged.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return put_back(judged.select(text.alias("text"), "document"), docs, ["text"], new_text=True)

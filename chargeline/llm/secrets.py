@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargeline.llm.texts import add_arrow_columns, distinct_sample
+from chargeline.llm.texts import add_arrow_columns, distinct_sample, put_back, set_aside
 
 # Kind, pattern, and the fewest characters of the named group that count.
 ASSIGN = re.compile(
@@ -168,9 +168,6 @@ def redact(docs: DataFrame, mask: str = "[SECRET]", **options) -> DataFrame:
     masked = F.aggregate(
         "secrets", start, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
     )
-    redacted = scan(docs, **options).withColumn(
-        "text", F.when(F.size("secrets") == 0, F.col("text")).otherwise(masked)
-    )
-    if "n_chars" in docs.columns:
-        redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return redacted.select(docs.columns)
+    scanned = scan(set_aside(docs, ["doc_id", "text"]), **options)
+    text = F.when(F.size("secrets") == 0, F.col("text")).otherwise(masked)
+    return put_back(scanned.select("doc_id", text.alias("text"), "document"), docs, ["doc_id", "text"], new_text=True)

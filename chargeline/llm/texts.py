@@ -47,6 +47,23 @@ def distinct_sample(docs: DataFrame, size: int, label: str | None = None, labels
     return docs.select("doc_id", "text").join(broadcast_if_small(drawn), "doc_id")
 
 
+def set_aside(docs: DataFrame, used: list[str]) -> DataFrame:
+    """The columns ``used`` of ``docs``, and all others in the struct ``document``, where no new column can clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(None)).alias("document"))
+
+
+def put_back(rows: DataFrame, docs: DataFrame, used: list[str], new_text: bool = False) -> DataFrame:
+    """Rows made by :func:`set_aside` with the columns of ``docs`` again; with ``new_text``, ``n_chars`` follows the text."""
+
+    def column(field: T.StructField) -> Column:
+        if new_text and field.name == "n_chars":
+            return F.length("text").cast(field.dataType)
+        return F.col(field.name) if field.name in used else F.col("document")[field.name]
+
+    return rows.select(*[column(field).alias(field.name) for field in docs.schema.fields])
+
+
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``SLICE_BYTES`` of text, so memory stays bounded."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
