@@ -73,7 +73,10 @@ def _quoted_numbers(value: Column, fields: list[str]) -> Column:
     """The message with quotes around bare numbers in ``fields``, so that their text is kept as written."""
     number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
     pattern = rf'("(?:{"|".join(fields)})"[ \t\r\n]*:[ \t\r\n]*)({number})(?=[ \t\r\n]*[,}}])'
-    return F.regexp_replace(value, pattern, '$1"$2"')
+    # Most messages hold text fields only.  Without their '":"' no quote is followed by a colon,
+    # which is far cheaper to see than that the pattern above matches nowhere.
+    others = F.replace(value, F.lit('":"'), F.lit(""))
+    return F.when(others.rlike(r'"[ \t\r\n]*:'), F.regexp_replace(value, pattern, '$1"$2"')).otherwise(value)
 
 
 def decode_log(log: DataFrame, extra: Iterable[str] = (), keep: Iterable[str] = ENVELOPE_KEYS) -> DataFrame:
