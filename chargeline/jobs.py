@@ -12,6 +12,9 @@ when they are called.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from chargeline.operators import (
     outages,
     payments,
     phones,
+    privacy,
     provinces,
     retention,
     sketches,
@@ -466,3 +470,15 @@ def latency_trailing_week(spark: SparkSession, folder: str) -> DataFrame:
     summaries = write_table(latency.daily_latency_summaries(_facts(spark, folder)), "latency-summaries")
     found = latency.period_percentiles(summaries, latency.trailing_periods(summaries))
     return found.withColumnRenamed("period", "day")
+
+
+def pseudonymous_extract(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Write all facts with tokens in place of phone numbers to a table of their own.
+
+    The secret behind the tokens is by default taken from the environment variable
+    ``CHARGELINE_SECRET``.  Without one, a random secret is used once and forgotten: the tokens
+    of that extract cannot be compared with any other's.
+    """
+    secret = secret or os.environ.get("CHARGELINE_SECRET", "").encode() or secrets.token_bytes(32)
+    extra = ["phone", "pay_phone", "channel_code", "gateway_id"]
+    return write_table(privacy.pseudonymous_extract(_facts(spark, folder, extra=extra, keep=extra), secret), "extract")

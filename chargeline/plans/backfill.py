@@ -47,6 +47,8 @@ def run_backfill(log: DataFrame, regions: DataFrame, folder: str, load_id: str =
     classified = classified.withColumn("value", F.when(F.col("kind") == "reject", F.col("value")))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Filled by one job first: the concurrent writes below would each decode the log again.
+        classified.count()
         facts = dec.recharge_facts(classified)
         _together(
             lambda: FactTable(spark, f"{root}/facts").write_all(facts),

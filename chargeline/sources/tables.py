@@ -30,15 +30,14 @@ class TableFolder:
         raw = self.table("topup_log")
         return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields])
 
-    def topup_log_stream(self) -> DataFrame:
-        """The same log as a stream that reads the table where it lies, file by file.
+    def topup_log_stream(self, files_per_trigger: int = 1000) -> DataFrame:
+        """The same log as a stream that reads the table where it lies, ``files_per_trigger`` files at a time.
 
         Files come in no set order, so this suits jobs whose result does not depend on it.
         """
-        stored = self.spark.read.parquet(self.path("topup_log")).schema
+        reader = self.spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
         # As a pattern, because the file source takes a plain path for a folder even where the table is one file.
-        raw = self.spark.readStream.schema(stored).parquet(self.path("{topup_log}"))
-        return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields])
+        return reader.parquet(self.path("{topup_log}"))
 
     def province_lines(self) -> DataFrame:
         return self.table("province_lines").select("line_no", "line")

@@ -1,5 +1,8 @@
-"""Streaming jobs over an archived log: each stages the log for replay, runs the stream to the end
-of the available input in a fresh work folder under the checkpoint root, and returns the final output.
+"""Streaming jobs over an archived log: each runs a stream to the end of the available input in a
+fresh work folder under the checkpoint root, and returns the final output.
+
+Where order does not matter, the stream reads the log's files where they lie.  Jobs about
+arrival order, intake limits or stops stage the log for replay first.
 
 Against a live topic the same transforms run on :func:`chargeline.sources.log.kafka_log_stream`.
 """
@@ -58,8 +61,8 @@ def _update_stream(spark: SparkSession, aggregated: DataFrame, work: str, keys:
 
 def source_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every message of the subscribed topics with its envelope, delivered through the stream."""
-    work, replay = _replay(spark, folder, "source-log-stream", slice_ms=COARSE_SLICE_MS)
-    envelope = replay.stream().where(F.col("topic").isin(list(DEFAULT_TOPICS))).select(
+    work, log = run_folder(spark, "source-log-stream"), TableFolder(spark, folder).topup_log_stream()
+    envelope = log.where(F.col("topic").isin(list(DEFAULT_TOPICS))).select(
         "topic", "partition", "offset", F.unix_millis("timestamp").alias("arrival_ms"), "value"
     )
     out = f"{work}/messages"
@@ -69,15 +72,15 @@ def source_log_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running daily totals, emitted as changed days per micro-batch; returns the final table."""
-    work, replay = _replay(spark, folder, "stream-daily-totals", slice_ms=COARSE_SLICE_MS)
-    totals = metrics.daily_totals(dec.facts_from_log(replay.stream()))
+    work, log = run_folder(spark, "stream-daily-totals"), TableFolder(spark, folder).topup_log_stream()
+    totals = metrics.daily_totals(dec.facts_from_log(log))
     return _update_stream(spark, totals, work, ["day"])
 
 
 def stream_minute_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per request minute, emitted as changed minutes per micro-batch; returns the final table."""
-    work, replay = _replay(spark, folder, "stream-minute-orders", slice_ms=COARSE_SLICE_MS)
-    counts = metrics.minute_orders(dec.facts_from_log(replay.stream()))
+    work, log = run_folder(spark, "stream-minute-orders"), TableFolder(spark, folder).topup_log_stream()
+    counts = metrics.minute_orders(dec.facts_from_log(log))
     return _update_stream(spark, counts, work, ["day", "hour", "minute"])
 
 
@@ -123,9 +126,9 @@ def stream_watermark_minutes(spark: SparkSession, folder: str, lateness: str = "
 
 def stream_province_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and failures per region, kept current on the stream; returns the final table."""
-    work, replay = _replay(spark, folder, "stream-province-failures", slice_ms=COARSE_SLICE_MS)
+    work, log = run_folder(spark, "stream-province-failures"), TableFolder(spark, folder).topup_log_stream()
     regions = province_dim(TableFolder(spark, folder).province_lines())
-    status = provinces.province_status(dec.facts_from_log(replay.stream()), regions)
+    status = provinces.province_status(dec.facts_from_log(log), regions)
     return _update_stream(spark, provinces.province_failures(status), work, ["province"])
 
 
@@ -136,8 +139,8 @@ def stream_dedup_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     partition, offset) as mergeable ``min_by`` state; the state remembers every
     request id across batches and restarts.
     """
-    work, replay = _replay(spark, folder, "stream-dedup-daily-totals", slice_ms=COARSE_SLICE_MS)
-    facts = dec.facts_from_log(replay.stream(), keep=["timestamp"])
+    work, log = run_folder(spark, "stream-dedup-daily-totals"), TableFolder(spark, folder).topup_log_stream()
+    facts = dec.facts_from_log(log, keep=["timestamp"])
     kept = facts.groupBy("request_id").agg(
         F.min_by(
             F.struct("day", "success", "fee", "latency_ms"), F.struct("timestamp", "topic", "partition", "offset")
@@ -149,14 +152,14 @@ def stream_dedup_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_rejects_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that cannot become facts, diverted batch by batch into a replay-safe quarantine table."""
-    work, replay = _replay(spark, folder, "stream-rejects-quarantine", slice_ms=COARSE_SLICE_MS)
+    work, log = run_folder(spark, "stream-rejects-quarantine"), TableFolder(spark, folder).topup_log_stream()
     quarantine = BatchTable(spark, f"{work}/quarantine", REJECTS)
 
     def divert(batch: DataFrame, batch_id: int) -> None:
         decoded = dec.classify(dec.decode_log(batch, keep=("topic", "partition", "offset", "value")))
         quarantine.write(dec.rejected_records(decoded), batch_id)
 
-    run_to_end(replay.stream().writeStream.foreachBatch(divert), f"{work}/checkpoint")
+    run_to_end(log.writeStream.foreachBatch(divert), f"{work}/checkpoint")
     return quarantine.rows()
 
 
@@ -185,9 +188,9 @@ def stream_bounded_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """Rows every output of the monitoring job holds after the whole stream."""
-    work, replay = _replay(spark, folder, "stream-fan-out", slice_ms=COARSE_SLICE_MS)
+    work, log = run_folder(spark, "stream-fan-out"), TableFolder(spark, folder).topup_log_stream()
     monitor = _monitor(spark, folder, work)
-    monitor.run(replay.stream(), f"{work}/checkpoint")
+    monitor.run(log, f"{work}/checkpoint")
     return monitor.sink_sizes()
 
 
