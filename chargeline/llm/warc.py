@@ -14,7 +14,8 @@ separator is an empty skippable frame, which readers of the format pass over.
 
 Edge cases: a NULL payload is empty; pages with equal payload and equal least id are
 all responses; NULL ids come last, so a payload that only NULL ids hold has no
-revisits.  An archive with too few records to train on has no dictionary.  An empty
+revisits.  A very large record adds only its start to the training.  Records too few or
+too unlike to train on share the start of the first ones as their dictionary.  An empty
 table gives an archive without records.
 """
 
@@ -32,10 +33,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SHARED_BYTES = 100
-# Dictionary size, the bytes of records it is trained on, and the fewest records for that.
+# Dictionary size, the bytes it is trained on, and how much of one record these may hold.
 DICTIONARY_BYTES = 64 << 10
 TRAINING_BYTES = 2 << 20
-TRAINING_RECORDS = 16
+RECORD_SAMPLE_BYTES = 128 << 10
 LEVEL = 6
 # Skippable frames: one number marks a dictionary; the empty one separates records.
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -108,25 +109,30 @@ def _record(row: dict, archived_at: str) -> bytes:
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _dictionary(sample: list[bytes]) -> zstandard.ZstdCompressionDict:
+    """A dictionary trained on the sample; for few or unlike records, the start of the sample itself."""
+    size = min(DICTIONARY_BYTES, sum(map(len, sample)) // 8)
+    try:
+        return zstandard.train_dictionary(size, sample, k=256, d=8, level=LEVEL)
+    except zstandard.ZstdError:
+        return zstandard.ZstdCompressionDict(b"".join(sample)[:size], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
 def _frames(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The frames of one archive: the dictionary, if one can be trained, then every record."""
-    sample, held = [], 0
+    """The frames of one archive: its dictionary, then every record."""
+    first, held = [], 0
     for record in records:
-        sample.append(record)
-        held += len(record)
+        first.append(record)
+        held += min(len(record), RECORD_SAMPLE_BYTES)
         if held >= TRAINING_BYTES:
             break
-    dictionary = None
-    if len(sample) >= TRAINING_RECORDS:
-        try:
-            dictionary = zstandard.train_dictionary(min(DICTIONARY_BYTES, held // 8), sample, k=256, d=8, level=LEVEL)
-        except zstandard.ZstdError:  # the records have too little in common
-            dictionary = None
-    if dictionary is not None:
-        content = dictionary.as_bytes()
-        yield struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content
+    if not first:
+        return
+    dictionary = _dictionary([record[:RECORD_SAMPLE_BYTES] for record in first])
+    content = dictionary.as_bytes()
+    yield struct.pack("<II", DICTIONARY_MAGIC, len(content)) + content
     compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_checksum=True)
-    yield from map(compressor.compress, sample)
+    yield from map(compressor.compress, first)
     yield from map(compressor.compress, records)
 
 
