@@ -10,15 +10,21 @@ Pieces start at single spaces between words, where a new pre-token always starts
 Whether a space is such a gap depends on its two neighbours, so two characters of
 context on either side of an edit are enough.
 
+The tree is kept with its document: the column ``token_tree`` holds the length and number
+of tokens of every piece.  Write it with the text, and the next edits start from it, so that
+later batches of edits encode nothing but what they change.
+
 Special tokens written out in a text count as ordinary text.  Edge cases: a NULL text
 is empty with 0 tokens; edit positions beyond the text are moved to its end; NULL or
-empty edit lists change nothing.  Edits apply in the order given, each to the result
+empty edit lists change nothing.  A tree that does not fit its text is built anew.  Edits apply in the order given, each to the result
 of those before it.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +36,7 @@ from chargeline.llm.texts import text_slices
 # Word pieces per leaf when a tree is built; a leaf this many times larger makes it be built anew.
 LEAF_PIECES = 32
 OVERFULL = 8
+TREE = "token_tree"
 
 EDIT = T.StructType(
     [T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("text", T.StringType())]
@@ -61,11 +68,19 @@ class PieceCounter:
 
 
 class TokenTree:
-    """The segment tree of one text."""
+    """The segment tree of one text, loaded from what :meth:`stored` gave or else built from the text."""
+
+    def __init__(self, text: str, counter: PieceCounter, stored: bytes | None = None):
+        self.text, self.counter, self.encoded_chars = text, counter, 0
+        numbers = array("i", stored or b"")
+        pieces = list(zip(numbers[::2], numbers[1::2]))
+        if sum(numbers[::2]) != len(text):
+            self.encoded_chars, pieces = len(text), counter.pieces(text)
+        self._build(pieces)
 
-    def __init__(self, text: str, counter: PieceCounter):
-        self.text, self.counter, self.encoded_chars = text, counter, len(text)
-        self._build(counter.pieces(text))
+    def stored(self) -> bytes:
+        """Characters and tokens of every piece, as 32-bit integers."""
+        return array("i", chain.from_iterable(chain.from_iterable(self.leaves))).tobytes()
 
     def _build(self, pieces: list[tuple[int, int]]) -> None:
         self.leaves = [pieces[i : i + LEAF_PIECES] for i in range(0, len(pieces), LEAF_PIECES)] or [[]]
@@ -137,29 +152,35 @@ class TokenTree:
 def count_edited(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Apply each row's ``edits`` to its ``text`` and count tokens before and after.
 
-    ``docs`` has ``text`` and ``edits``, an array of (start, end, text).  Returned are
-    its columns with the edited text, without ``edits``, and ``tokens_before``,
-    ``tokens_after`` and ``edited_chars``, the characters encoded for the edits.
+    ``docs`` has ``text`` and ``edits``, an array of (start, end, text), and from the second
+    time on ``token_tree``.  Returned are its columns with the edited text, without
+    ``edits``, and ``tokens_before``, ``tokens_after``, ``edited_chars``, the characters
+    encoded for the edits, and the ``token_tree`` of the edited text.
     """
     names = ("tokens_before", "tokens_after", "edited_chars")
     kept = docs.drop(*names)
-    columns = [f for f in kept.schema.fields if f.name != "edits"]
-    schema = T.StructType([*columns, *(T.StructField(n, T.LongType()) for n in names)])
+    columns = [f for f in kept.schema.fields if f.name not in ("edits", TREE)]
+    schema = T.StructType(
+        [*columns, *(T.StructField(n, T.LongType()) for n in names), T.StructField(TREE, T.BinaryType())]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(codec(vocabulary))
         for batch in batches:
             for part in text_slices(batch, "text"):
-                texts, counts = [], []
-                for text, edits in zip(part.column("text").to_pylist(), part.column("edits").to_pylist()):
-                    tree = TokenTree(text or "", counter)
+                texts, counts, trees = [], [], []
+                known = part.column(TREE).to_pylist() if TREE in part.schema.names else [None] * part.num_rows
+                for text, edits, stored in zip(part.column("text").to_pylist(), part.column("edits").to_pylist(), known):
+                    tree = TokenTree(text or "", counter, stored)
                     before, chars = tree.n_tokens, tree.encoded_chars
                     for e in edits or ():
                         tree.edit(e["start"], e["end"], e["text"] or "")
                     texts.append(None if text is None and not edits else tree.text)
                     counts.append((before, tree.n_tokens, tree.encoded_chars - chars))
+                    trees.append(tree.stored())
                 arrays = [pa.array(texts, pa.string()) if f.name == "text" else part.column(f.name) for f in columns]
                 arrays += [pa.array([c[i] for c in counts], pa.int64()) for i in range(len(names))]
+                arrays.append(pa.array(trees, pa.binary()))
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.fieldNames())
 
     return kept.mapInArrow(run, schema)
