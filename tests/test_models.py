@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
 
 from chargeline import jobs
+from chargeline.operators import models
 from chargeline.operators import reference_sql as ref
 from tests.conftest import duckdb_rows, folder
 
@@ -19,6 +22,29 @@ def test_success_predictor_reports_held_out_quality(spark):
     assert measures["accuracy"] >= measures["majority_accuracy"] - 0.02
 
 
+def test_success_predictor_learns_a_planted_rule(spark):
+    # Made-up facts: one gateway fails almost always, large amounts fail more often; the rest is noise.
+    draw, rows = random.Random(3), []
+    for i in range(6000):
+        gateway, amount = draw.choice(["g1", "g2", "bad"]), draw.choice([10, 100_000])
+        chance = 0.05 if gateway == "bad" else 0.95 if amount == 10 else 0.7
+        rows.append(("t", 0, i, draw.choice("ab"), gateway, "100", f"{i % 24:02d}", amount, int(draw.random() < chance)))
+    columns = "topic string, partition int, offset long, channel_code string, gateway_id string, province_code string, hour string, amount long, success int"
+    facts = spark.createDataFrame(rows, columns)
+    measures = {r.measure: r.value for r in models.success_predictor(facts).collect()}
+    assert measures["area_under_roc"] > 0.85 and measures["accuracy"] > measures["majority_accuracy"] + 0.2
+
+
+def test_profiles_find_regions_that_behave_alike(spark):
+    # Made-up regions: three busy at night, three at noon, with failures in half of one region's orders.
+    rows = [(f"night {i}", f"{h:02d}", 0) for i in range(3) for h in (1, 2, 2, 3) for _ in range(5 + i)]
+    rows += [(f"noon {i}", f"{h:02d}", n % 2 * (i == 0)) for i in range(3) for h in (11, 12, 12, 13) for n in range(6)]
+    found = {r.province: r for r in models.province_profile_clusters(spark.createDataFrame(rows, "province string, hour string, failed int"), clusters=2).collect()}
+    assert len({found[f"night {i}"].cluster for i in range(3)} | {found["noon 1"].cluster}) == 2
+    assert found["noon 1"].cluster == found["noon 2"].cluster
+    assert (found["night 2"].orders, found["night 2"].peak_hour, found["noon 0"].failure_rate) == (28, "02", 0.5)
+
+
 def test_forecast_covers_the_next_day(spark):
     tables = folder("sf0.01")
     rows = jobs.order_volume_forecast(spark, tables).collect()
