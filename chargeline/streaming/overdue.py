@@ -26,10 +26,9 @@ from chargeline.operators.payments import ARRIVAL_ORDER, order_events
 DEADLINE_MS = 600_000
 ALERTS = "order_id STRING, phone STRING, charge_fee STRING, paid_ms BIGINT"
 ORDER_STATE = """
-    paid_ms BIGINT, topic STRING, partition INT, offset BIGINT, phone STRING, charge_fee STRING,
+    paid_us BIGINT, topic STRING, partition INT, offset BIGINT, phone STRING, charge_fee STRING,
     fulfilled_ms BIGINT, alerted BOOLEAN
 """
-PAYMENT_FIELDS = ("paid_ms", "topic", "partition", "offset", "phone", "charge_fee")
 
 
 class OverdueOrders(StatefulProcessor):
@@ -47,24 +46,25 @@ class OverdueOrders(StatefulProcessor):
         payment, fulfilled_ms, alerted = tuple(known[:6]), known[6], known[7]
         waiting_since = payment[0]
         for row in rows:
-            if row.fulfils and (fulfilled_ms is None or row.arrival_ms < fulfilled_ms):
-                fulfilled_ms = row.arrival_ms
+            if row.fulfils and (fulfilled_ms is None or row.arrival_us // 1000 < fulfilled_ms):
+                fulfilled_ms = row.arrival_us // 1000
             if row.paid:
-                found = (row.arrival_ms, row.topic, row.partition, row.offset, row.phone, row.charge_fee)
+                found = (row.arrival_us, row.topic, row.partition, row.offset, row.phone, row.charge_fee)
                 if payment[0] is None or found[:4] < payment[:4]:
                     payment = found
         self.order.update((*payment, fulfilled_ms, alerted))
         if payment[0] is not None and payment[0] != waiting_since and not alerted:
             # A timer goes off once the clock reaches it; a recharge right at the deadline is in time.
-            self.handle.registerTimer(payment[0] + self.deadline_ms + 1)
+            self.handle.registerTimer(payment[0] // 1000 + self.deadline_ms + 1)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        paid_ms, topic, partition, offset, phone, charge_fee, fulfilled_ms, alerted = self.order.get()
+        *payment, fulfilled_ms, alerted = self.order.get()
+        paid_ms, phone, charge_fee = payment[0] // 1000, *payment[4:]
         deadline = paid_ms + self.deadline_ms
         due = expiredTimerInfo.getExpiryTimeInMs() == deadline + 1
         if due and not alerted and (fulfilled_ms is None or fulfilled_ms > deadline):
-            self.order.update((paid_ms, topic, partition, offset, phone, charge_fee, fulfilled_ms, True))
+            self.order.update((*payment, fulfilled_ms, True))
             yield Row(order_id=key[0], phone=phone, charge_fee=charge_fee, paid_ms=paid_ms)
 
     def close(self) -> None:
@@ -76,6 +76,6 @@ def overdue_payments(log_stream: DataFrame, deadline_ms: int = DEADLINE_MS) -> D
     # The clock is read before messages of other kinds are dropped.
     timed = log_stream.withWatermark("timestamp", "0 seconds")
     events = order_events(dec.decode_log(timed, extra=["order_id", "phone"], keep=ARRIVAL_ORDER))
-    relevant = events.where(F.col("paid") | F.col("fulfils")).withColumn("arrival_ms", F.unix_millis("timestamp"))
+    relevant = events.where(F.col("paid") | F.col("fulfils")).withColumn("arrival_us", F.unix_micros("timestamp"))
     alerts = relevant.groupBy("order_id").transformWithState(OverdueOrders(deadline_ms), ALERTS, "Append", "EventTime")
     return alerts.select("order_id", "phone", parse_fee(F.col("charge_fee")).alias("amount"), "paid_ms")

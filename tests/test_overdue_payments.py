@@ -29,8 +29,8 @@ def plain_alerts(log):
         if r.fulfils:
             fulfilled[r.order_id] = min(fulfilled.get(r.order_id, r.ms), r.ms)
     return sorted(
-        (order, ms)
-        for order, (_, _, ms) in paid.items()
+        (order, phone or "", ms)
+        for order, (_, phone, ms) in paid.items()
         if ms + DEADLINE_MS < end and fulfilled.get(order, end + DEADLINE_MS) > ms + DEADLINE_MS
     )
 
@@ -40,7 +40,7 @@ def test_alerts_of_the_whole_log(spark, name):
     found = jobs.overdue_payment_alerts(spark, folder(name)).collect()
     expected = plain_alerts(TableFolder(spark, folder(name)).topup_log())
     assert len(expected) > 20
-    assert sorted((r.order_id, r.paid_ms) for r in found) == expected
+    assert sorted((r.order_id, r.phone or "", r.paid_ms) for r in found) == expected
 
 
 def test_deadlines_and_restarts(spark):
