@@ -171,3 +171,15 @@ def test_published_counters_end_at_the_final_counters(spark):
         last[(r.key, r.field)] = r.value
     expected = {(k, f): v for k, f, v in duckdb_rows(tables, ref.DAILY_COUNTER_ROWS) + duckdb_rows(tables, ref.MINUTE_COUNTER_ROWS)}
     assert last == expected
+
+
+def test_a_small_batch_writes_one_file_for_all_outputs(spark):
+    from chargeline.sources.provinces import province_dim
+    from chargeline.streaming.monitor import OUTPUTS, TopupMonitor
+
+    tables = TableFolder(spark, folder("sf0.001"))
+    monitor = TopupMonitor(spark, run_folder(spark, "small-batch"), province_dim(tables.province_lines()))
+    monitor.handle_batch(tables.topup_log(), 0)
+    written = monitor.outputs.read([0])
+    assert len(written.inputFiles()) == 1
+    assert {r.output for r in written.select("output").distinct().collect()} == set(OUTPUTS)
