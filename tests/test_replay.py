@@ -183,3 +183,18 @@ def test_a_small_batch_writes_one_file_for_all_outputs(spark):
     written = monitor.outputs.read([0])
     assert len(written.inputFiles()) == 1
     assert {r.output for r in written.select("output").distinct().collect()} == set(OUTPUTS)
+
+
+def test_publishing_opens_only_batches_since_the_last_snapshot(spark):
+    from chargeline.sources.provinces import province_dim
+    from chargeline.streaming.monitor import TopupMonitor
+
+    tables, opened = TableFolder(spark, folder("sf0.001")), []
+    monitor = TopupMonitor(
+        spark, run_folder(spark, "publish-reads"), province_dim(tables.province_lines()),
+        publish=lambda rows, batch_id: opened.append({f.split("batch_id=")[1].split("/")[0] for f in rows.inputFiles()}),
+        compact_every=2,
+    )
+    for batch_id in range(6):
+        monitor.handle_batch(tables.topup_log().where(F.col("offset") % 6 == batch_id), batch_id)
+    assert [sorted(map(int, batches)) for batches in opened] == [[0], [0, 1], [1, 2], [1, 2, 3], [3, 4], [3, 4, 5]]
