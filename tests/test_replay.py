@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +201,11 @@ def test_publishing_opens_only_batches_since_the_last_snapshot(spark):
     for batch_id in range(6):
         monitor.handle_batch(tables.topup_log().where(F.col("offset") % 6 == batch_id), batch_id)
     assert [sorted(map(int, batches)) for batches in opened] == [[0], [0, 1], [1, 2], [1, 2, 3], [3, 4], [3, 4, 5]]
+
+
+def test_a_large_slice_can_be_read_by_many_tasks(spark):
+    log = TableFolder(spark, folder("sf0.1")).topup_log()
+    replay = LogReplay(spark, run_folder(spark, "row-groups") + "/input")
+    assert replay.append(log, slice_ms=1000 * 86_400_000) <= 2
+    largest = max(Path(replay.folder.removeprefix("file:")).rglob("*.parquet"), key=lambda path: path.stat().st_size)
+    assert pq.ParquetFile(largest).num_row_groups > 1
