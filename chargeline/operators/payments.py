@@ -7,6 +7,8 @@ no message is joined to another.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,11 @@ def is_payment(service_name: Column) -> Column:
     return F.lower(service_name) == PAYMENT_SERVICE.lower()
 
 
-def order_events(decoded: DataFrame) -> DataFrame:
+def order_events(decoded: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Messages that matter to an order, with ``paid``, ``recharge`` and ``fulfils`` flags.
 
-    ``decoded`` needs ``order_id``, ``phone`` and the arrival columns besides the job's fields.
+    ``decoded`` needs ``order_id``, ``phone`` and the arrival columns besides the job's fields;
+    ``keep`` carries further columns along.
     """
     success = F.coalesce(F.col("result_code") == SUCCESS_CODE, F.lit(False))
     recharge = F.coalesce(is_recharge(F.col("service_name")), F.lit(False))
@@ -39,6 +42,7 @@ def order_events(decoded: DataFrame) -> DataFrame:
         (payment & success).alias("paid"),
         recharge.alias("recharge"),
         (recharge & success).alias("fulfils"),
+        *keep,
     )
     return events.where(F.col("paid") | F.col("recharge"))
 

@@ -1,81 +1,45 @@
 """Alerts for payments that see no successful recharge in time.
 
-Every order is one key of the stream's state: its first payment, its first successful
-recharge, and whether an alert was raised.  A payment sets a timer.  Timers follow the log's
-own clock, the latest arrival time of any message, so a quiet or delayed stream raises no
-false alerts.  When the timer goes off, the order is overdue unless a recharge
-arrived by the deadline.  Spark keeps state and timers across batches and restarts.
+Each payment is joined, as a left outer join of streams, with the messages of its order that
+rule out an alert: a successful recharge up to the deadline, or an earlier payment, whose own
+deadline counts.  The join follows the log's own clock, the latest arrival time of any
+message, so a quiet or delayed stream raises no false alerts.  Once the clock has passed
+a payment's deadline, a payment without such a message leaves the join as an alert.  Spark
+keeps the waiting payments and the messages seen across batches and restarts.
 
 Batches must follow arrival order, as a Kafka topic's do; how the log is cut into batches
-does not matter.  Orders stay in the state after their alert, so that repeated messages
+does not matter.  The orders of all alerts stay in the state, so that repeated messages
 raise no second one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from chargeline.functions.numbers import parse_fee
 from chargeline.operators import decode as dec
 from chargeline.operators.payments import ARRIVAL_ORDER, order_events
 
 DEADLINE_MS = 600_000
-ALERTS = "order_id STRING, phone STRING, charge_fee STRING, paid_ms BIGINT"
-ORDER_STATE = """
-    paid_us BIGINT, topic STRING, partition INT, offset BIGINT, phone STRING, charge_fee STRING,
-    fulfilled_ms BIGINT, alerted BOOLEAN
-"""
-
-
-class OverdueOrders(StatefulProcessor):
-    """Keeps one row per order and yields an alert when its deadline passes."""
-
-    def __init__(self, deadline_ms: int = DEADLINE_MS):
-        self.deadline_ms = deadline_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.order = handle.getValueState("order", ORDER_STATE)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.order.get() if self.order.exists() else (None,) * 7 + (False,)
-        payment, fulfilled_ms, alerted = tuple(known[:6]), known[6], known[7]
-        waiting_since = payment[0]
-        for row in rows:
-            if row.fulfils and (fulfilled_ms is None or row.arrival_us // 1000 < fulfilled_ms):
-                fulfilled_ms = row.arrival_us // 1000
-            if row.paid:
-                found = (row.arrival_us, row.topic, row.partition, row.offset, row.phone, row.charge_fee)
-                if payment[0] is None or found[:4] < payment[:4]:
-                    payment = found
-        self.order.update((*payment, fulfilled_ms, alerted))
-        if payment[0] is not None and payment[0] != waiting_since and not alerted:
-            # A timer goes off once the clock reaches it; a recharge right at the deadline is in time.
-            self.handle.registerTimer(payment[0] // 1000 + self.deadline_ms + 1)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        *payment, fulfilled_ms, alerted = self.order.get()
-        paid_ms, phone, charge_fee = payment[0] // 1000, *payment[4:]
-        deadline = paid_ms + self.deadline_ms
-        due = expiredTimerInfo.getExpiryTimeInMs() == deadline + 1
-        if due and not alerted and (fulfilled_ms is None or fulfilled_ms > deadline):
-            self.order.update((*payment, fulfilled_ms, True))
-            yield Row(order_id=key[0], phone=phone, charge_fee=charge_fee, paid_ms=paid_ms)
-
-    def close(self) -> None:
-        pass
 
 
 def overdue_payments(log_stream: DataFrame, deadline_ms: int = DEADLINE_MS) -> DataFrame:
     """A stream of alerts: ``order_id, phone, amount, paid_ms``."""
-    # The clock is read before messages of other kinds are dropped.
-    timed = log_stream.withWatermark("timestamp", "0 seconds")
-    events = order_events(dec.decode_log(timed, extra=["order_id", "phone"], keep=ARRIVAL_ORDER))
-    relevant = events.where(F.col("paid") | F.col("fulfils")).withColumn("arrival_us", F.unix_micros("timestamp"))
-    alerts = relevant.groupBy("order_id").transformWithState(OverdueOrders(deadline_ms), ALERTS, "Append", "EventTime")
-    return alerts.select("order_id", "phone", parse_fee(F.col("charge_fee")).alias("amount"), "paid_ms")
+    # Times count in whole milliseconds.  The clock is read before messages of other kinds are dropped.
+    timed = log_stream.withColumn("clock", F.date_trunc("millisecond", "timestamp")).withWatermark("clock", "0 seconds")
+    decoded = dec.decode_log(timed, extra=["order_id", "phone"], keep=[*ARRIVAL_ORDER, "clock"])
+    events = order_events(decoded, keep=["clock"]).withColumn("place", F.struct(*ARRIVAL_ORDER))
+    payments = events.where("paid").select("order_id", "phone", "charge_fee", "clock", "place").alias("payment")
+    others = events.where(F.col("paid") | F.col("fulfils")).select("order_id", "clock", "place", "paid", "fulfils").alias("other")
+    settles = F.col("other.fulfils") | (F.col("other.paid") & (F.col("other.place") < F.col("payment.place")))
+    in_time = F.col("other.clock") <= F.col("payment.clock") + F.expr(f"INTERVAL {deadline_ms / 1000:.3f} SECONDS")
+    joined = payments.join(others, (F.col("payment.order_id") == F.col("other.order_id")) & in_time & settles, "left_outer")
+    alerts = joined.where(F.col("other.order_id").isNull()).select(
+        "payment.order_id",
+        "payment.phone",
+        parse_fee(F.col("payment.charge_fee")).alias("amount"),
+        F.unix_millis("payment.clock").alias("paid_ms"),
+    )
+    # Only copies of one message are left to an order.
+    return alerts.dropDuplicates(["order_id"])

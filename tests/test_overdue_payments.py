@@ -74,3 +74,10 @@ def test_deadlines_and_restarts(spark):
         assert len(found) == len(set(found))
         after.append(set(found))
     assert after == [set(), set(), set(), expected[0], expected[0], expected[1]]
+
+
+def test_orders_are_matched_by_a_join_without_python(spark):
+    log = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(run_folder(spark, "overdue-plan"))
+    plan = overdue_payments(log)._jdf.queryExecution().analyzed().toString()
+    assert "Join LeftOuter" in plan
+    assert "TransformWithState" not in plan
