@@ -24,20 +24,17 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, WHITE_RUN), "")
 
 
-def distinct_sample(docs: DataFrame, size: int, label: str | None = None, labels: DataFrame | None = None) -> DataFrame:
+def distinct_sample(docs: DataFrame, size: int, label: str | None = None) -> DataFrame:
     """``doc_id, text`` and the label of about ``size`` different texts for each label value.
 
-    ``labels`` holds ``doc_id`` and the column ``label``, which by default ``docs`` has
-    itself; without a label there is one sample.  Each text counts once, by its row with the
-    smallest id, so a much copied text cannot crowd out the others.  Texts are drawn by
-    hash: the same ones on every run, and about ``size`` of any larger number, never the
+    ``label`` names a column of ``docs``; without it there is one sample.  Each text
+    counts once, by its row with the smallest id, so a much copied text cannot crowd out
+    the others.  Texts are drawn by hash: the same ones on every run, and about ``size`` of any larger number, never the
     first ones of the table.  Only ids and hashes are shuffled, never texts.  Rows without
     an id, a text or a label are left out.
     """
-    own = [label] if label and labels is None else []
+    own = [label] if label else []
     hashed = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("_hash"), *own)
-    if labels is not None:
-        hashed = hashed.join(labels.select("doc_id", label), "doc_id")
     kind = F.col(label) if label else F.lit(0)
     known = hashed.where(F.col("doc_id").isNotNull() & kind.isNotNull())
     texts = materialize(known.groupBy(kind.alias("_kind"), "_hash").agg(F.min("doc_id").alias("doc_id")))
