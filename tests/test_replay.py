@@ -203,6 +203,20 @@ def test_publishing_opens_only_batches_since_the_last_snapshot(spark):
     assert [sorted(map(int, batches)) for batches in opened] == [[0], [0, 1], [1, 2], [1, 2, 3], [3, 4], [3, 4, 5]]
 
 
+def test_a_small_batch_is_published_without_a_shuffle(spark):
+    from chargeline.sources.provinces import province_dim
+    from chargeline.streaming.monitor import TopupMonitor
+
+    tables, plans = TableFolder(spark, folder("sf0.001")), []
+    monitor = TopupMonitor(
+        spark, run_folder(spark, "publish-plan"), province_dim(tables.province_lines()),
+        publish=lambda rows, batch_id: plans.append(rows._jdf.queryExecution().executedPlan().toString()), compact_every=2,
+    )
+    for batch_id in range(3):
+        monitor.handle_batch(tables.topup_log().where(F.col("offset") % 3 == batch_id), batch_id)
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+
+
 def test_a_large_slice_can_be_read_by_many_tasks(spark):
     log = TableFolder(spark, folder("sf0.1")).topup_log()
     replay = LogReplay(spark, run_folder(spark, "row-groups") + "/input")
