@@ -223,3 +223,23 @@ def test_a_large_slice_can_be_read_by_many_tasks(spark):
     assert replay.append(log, slice_ms=1000 * 86_400_000) <= 2
     largest = max(Path(replay.folder.removeprefix("file:")).rglob("*.parquet"), key=lambda path: path.stat().st_size)
     assert pq.ParquetFile(largest).num_row_groups > 1
+
+
+def test_a_large_batch_is_decoded_before_its_outputs_are_written(spark):
+    from chargeline.sources.provinces import province_dim
+    from chargeline.streaming.monitor import TopupMonitor
+
+    tables, kept = TableFolder(spark, folder("sf0.001")), []
+    monitor = TopupMonitor(spark, run_folder(spark, "decoded-once"), province_dim(tables.province_lines()))
+    write = monitor.outputs.write
+
+    def cached_partitions():
+        return sum(info.numCachedPartitions() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    def watched(rows, batch_id):
+        kept.append(cached_partitions())
+        write(rows, batch_id)
+
+    monitor.outputs.write, before = watched, cached_partitions()
+    monitor.handle_batch(tables.topup_log().repartition(3), 0)
+    assert kept == [before + 3]
