@@ -40,3 +40,8 @@ def test_scan_reads_only_needed_columns(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "value" not in schema
+
+
+def test_messages_are_searched_for_a_colon_before_any_number_pattern(spark):
+    plan = jobs.minute_orders(spark, folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Contains\(replace\(value.*?\) AND RLIKE\(replace\(value", plan)
